@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions.text import gate_main_present, gate_strict, has_content
-from keyfold.operators.scan import CHUNK, DEFAULT_HOT_KEY_ROWS, ordered_scan, plan_scan, with_chunks
+from keyfold.operators.scan import CHUNK, DEFAULT_HOT_KEY_ROWS, ScanPlan, ordered_scan, plan_scan, with_chunks
 from keyfold.schema import CHANGELOG_COLUMNS, FEEDS, FIELD_DEFAULT, MAIN, STATE_FIELDS
 
 KEY = "data_id"
@@ -36,7 +36,9 @@ def prev(field: str) -> str:
     return f"prev_{field}"
 
 
-def fold(valid: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+def fold(
+    valid: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS, order: tuple[str, ...] = (ORDER,)
+) -> DataFrame:
     """Each distinct valid update with the state before and after it.
 
     Input: valid updates in the unified layout (copies allowed).  Output adds
@@ -44,22 +46,39 @@ def fold(valid: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFram
     the update; ``prev_seq`` is the previous update of the entity,
     ``prev_main_seq`` its last earlier main update.
     """
-    plan = plan_scan(valid, KEY, ORDER, hot_key_rows)
+    folded, plan = fold_planned(valid, hot_key_rows, order)
+    return folded.drop(CHUNK) if plan.chunked else folded
+
+
+def fold_planned(
+    valid: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS, order: tuple[str, ...] = (ORDER,)
+) -> tuple[DataFrame, ScanPlan]:
+    """``fold`` that keeps the chunk column and returns its scan plan, so that a
+    further ordered scan over the result reuses the same partitioning and order
+    (Spark then adds no exchange and no sort for it).
+
+    ``order`` is the apply order (default: seq); rows equal in all order
+    columns are copies of one update.  ``prev_seq`` and ``prev_main_seq`` refer
+    to the first order column.
+    """
+    plan = plan_scan(valid, KEY, order, hot_key_rows)
     df = with_chunks(valid, plan)
+    first = order[0]
     before = {f"_b_{f}": F.col(f) for f in STATE_FIELDS}
-    before["prev_seq"] = F.col(ORDER)
-    before["prev_main_seq"] = F.when(F.col("feed") == F.lit(MAIN), F.col(ORDER))
-    local = {"_copy": lambda w: F.coalesce(F.lag(ORDER).over(w) == F.col(ORDER), F.lit(False))}
+    before["prev_seq"] = F.col(first)
+    before["prev_main_seq"] = F.when(F.col("feed") == F.lit(MAIN), F.col(first))
+    ov = plan.order_value
+    local = {"_copy": lambda w: F.coalesce(F.lag(ov).over(w) == ov, F.lit(False))}
     scanned = ordered_scan(df, plan, last_before=before, local=local).where(~F.col("_copy"))
 
-    keep = [c for c in valid.columns if c not in STATE_FIELDS]
+    keep = [c for c in df.columns if c not in STATE_FIELDS]
     cols = [F.col(c) for c in keep]
     for f in STATE_FIELDS:
         cols.append(F.coalesce(F.col(f"_b_{f}"), F.lit(FIELD_DEFAULT)).alias(prev(f)))
     for f in STATE_FIELDS:
         cols.append(F.coalesce(F.col(f), F.col(f"_b_{f}"), F.lit(FIELD_DEFAULT)).alias(f))
     cols += [F.col("prev_seq"), F.col("prev_main_seq")]
-    return scanned.select(*cols)
+    return scanned.select(*cols), plan
 
 
 Gate = Callable[[], Column]
@@ -82,11 +101,14 @@ def changelog(folded: DataFrame, gate: Column) -> DataFrame:
 
 
 def reconcile(
-    valid: DataFrame, policy: str | Column = "strict", hot_key_rows: int = DEFAULT_HOT_KEY_ROWS
+    valid: DataFrame,
+    policy: str | Column = "strict",
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    order: tuple[str, ...] = (ORDER,),
 ) -> DataFrame:
     """Changelog of valid updates under an emission policy ('strict', 'main_present' or a Column)."""
     gate = POLICIES[policy]() if isinstance(policy, str) else policy
-    return changelog(fold(valid, hot_key_rows), gate)
+    return changelog(fold(valid, hot_key_rows, order), gate)
 
 
 def snapshot(valid: DataFrame) -> DataFrame:
@@ -124,6 +146,7 @@ __all__ = [
     "POLICIES",
     "changelog",
     "fold",
+    "fold_planned",
     "gate_open",
     "prev",
     "reconcile",

@@ -40,7 +40,7 @@ class ScanPlan:
     """How rows of each key are grouped for an ordered scan."""
 
     key: str
-    order: str
+    order: tuple[str, ...]
     hot_keys: tuple = ()
     chunks: int = 1
     splits: tuple = field(default=())
@@ -56,9 +56,23 @@ class ScanPlan:
     def summary_rows_bound(self) -> int:
         return len(self.hot_keys) * self.chunks
 
+    @property
+    def order_value(self) -> Column:
+        """The order as one comparable value (a struct when it has several columns)."""
+        if len(self.order) == 1:
+            return F.col(self.order[0])
+        return F.struct(*[F.col(c) for c in self.order])
+
+
+def plan_scan(
+    df: DataFrame, key: str, order: str | tuple[str, ...], hot_key_rows: int = DEFAULT_HOT_KEY_ROWS
+) -> ScanPlan:
+    """Find hot keys and, if there are any, the order values that cut them into chunks.
 
-def plan_scan(df: DataFrame, key: str, order: str, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> ScanPlan:
-    """Find hot keys and, if there are any, the order values that cut them into chunks."""
+    ``order`` is one column or several (compared left to right); chunks are cut
+    on the first one, which must be numeric or a timestamp.
+    """
+    order = (order,) if isinstance(order, str) else tuple(order)
     counts = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > hot_key_rows)
     # At most rows / hot_key_rows keys can pass the filter.
     hot = counts.collect()
@@ -69,15 +83,21 @@ def plan_scan(df: DataFrame, key: str, order: str, hot_key_rows: int = DEFAULT_H
     chunks = max(2, math.ceil(hot_rows / hot_key_rows))
     probs = [i / chunks for i in range(1, chunks)]
     rel_err = 1.0 / (4 * chunks)
+    first = "_order_d"
     q = (
         df.where(F.col(key).isin(list(hot_keys)))
-        .select(F.col(order).cast("double").alias(order))
-        .approxQuantile(order, probs, rel_err)
+        .select(_as_double(F.col(order[0])).alias(first))
+        .approxQuantile(first, probs, rel_err)
     )
     splits = tuple(sorted(set(q)))
     return ScanPlan(key, order, hot_keys, len(splits) + 1, splits)
 
 
+def _as_double(c: Column) -> Column:
+    """A monotone numeric view of an order column (timestamps become epoch seconds)."""
+    return c.cast("double")
+
+
 def with_chunks(df: DataFrame, plan: ScanPlan) -> DataFrame:
     """Add the chunk column: 0 for ordinary keys, 1.. for the seq ranges of hot keys."""
     if not plan.chunked:
@@ -88,7 +108,7 @@ def with_chunks(df: DataFrame, plan: ScanPlan) -> DataFrame:
     bucketizer = Bucketizer(
         splits=[-math.inf, *plan.splits, math.inf], inputCol=tmp, outputCol="_bucket", handleInvalid="keep"
     )
-    out = bucketizer.transform(df.withColumn(tmp, F.col(plan.order).cast("double")))
+    out = bucketizer.transform(df.withColumn(tmp, _as_double(F.col(plan.order[0]))))
     chunk = F.when(F.col(plan.key).isin(list(plan.hot_keys)), F.col("_bucket").cast("int") + 1).otherwise(F.lit(0))
     return out.withColumn(CHUNK, chunk).drop(tmp, "_bucket")
 
@@ -114,7 +134,7 @@ def ordered_scan(
     next_after = dict(next_after or {})
     local = dict(local or {})
 
-    w = Window.partitionBy(*plan.partition_cols).orderBy(plan.order)
+    w = Window.partitionBy(*plan.partition_cols).orderBy(*plan.order)
     w_before = w.rowsBetween(Window.unboundedPreceding, -1)
     w_upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_after = w.rowsBetween(1, Window.unboundedFollowing)
@@ -131,8 +151,8 @@ def ordered_scan(
     # Per hot (key, chunk): the last / first non-null value of each expression.
     backward = {**last_before, **last_upto}
     aggs = [
-        F.max_by(e, F.when(e.isNotNull(), F.col(plan.order))).alias(f"_s_{n}") for n, e in backward.items()
-    ] + [F.min_by(e, F.when(e.isNotNull(), F.col(plan.order))).alias(f"_s_{n}") for n, e in next_after.items()]
+        F.max_by(e, F.when(e.isNotNull(), plan.order_value)).alias(f"_s_{n}") for n, e in backward.items()
+    ] + [F.min_by(e, F.when(e.isNotNull(), plan.order_value)).alias(f"_s_{n}") for n, e in next_after.items()]
     if not aggs:
         return out
     summary = df.where(F.col(CHUNK) > 0).groupBy(plan.key, CHUNK).agg(*aggs)
