@@ -120,6 +120,7 @@ def ordered_scan(
     last_upto: Mapping[str, Column] | None = None,
     next_after: Mapping[str, Column] | None = None,
     local: Mapping[str, Callable[[Window], Column]] | None = None,
+    max_before: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add scan columns to ``df`` (which must carry the plan's chunk column).
 
@@ -128,23 +129,33 @@ def ordered_scan(
     ``next_after``: the first non-null value on a later row.  ``local`` maps
     names to functions of the (key, chunk) window spec for functions that only
     need neighbouring rows of equal order, such as spotting copies.
+    ``max_before``: the largest value of the expression on earlier rows.
     """
     last_before = dict(last_before or {})
     last_upto = dict(last_upto or {})
     next_after = dict(next_after or {})
     local = dict(local or {})
+    max_before = dict(max_before or {})
 
     w = Window.partitionBy(*plan.partition_cols).orderBy(*plan.order)
     w_before = w.rowsBetween(Window.unboundedPreceding, -1)
     w_upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_after = w.rowsBetween(1, Window.unboundedFollowing)
+    # "First after" is "last before" in reverse order: a growing frame, linear in
+    # the group size (a frame ending at UNBOUNDED FOLLOWING is recomputed per row).
+    w_after = (
+        Window.partitionBy(*plan.partition_cols)
+        .orderBy(*[F.col(c).desc() for c in plan.order])
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
 
     cols = [F.col(c) for c in df.columns]
     cols += [F.last(e, ignorenulls=True).over(w_before).alias(n) for n, e in last_before.items()]
     cols += [F.last(e, ignorenulls=True).over(w_upto).alias(n) for n, e in last_upto.items()]
-    cols += [F.first(e, ignorenulls=True).over(w_after).alias(n) for n, e in next_after.items()]
+    cols += [F.max(e).over(w_before).alias(n) for n, e in max_before.items()]
     cols += [fn(w).alias(n) for n, fn in local.items()]
     out = df.select(*cols)
+    if next_after:
+        out = out.select("*", *[F.last(e, ignorenulls=True).over(w_after).alias(n) for n, e in next_after.items()])
     if not plan.chunked:
         return out
 
@@ -153,21 +164,18 @@ def ordered_scan(
     aggs = [
         F.max_by(e, F.when(e.isNotNull(), plan.order_value)).alias(f"_s_{n}") for n, e in backward.items()
     ] + [F.min_by(e, F.when(e.isNotNull(), plan.order_value)).alias(f"_s_{n}") for n, e in next_after.items()]
+    aggs += [F.max(e).alias(f"_s_{n}") for n, e in max_before.items()]
     if not aggs:
         return out
     summary = df.where(F.col(CHUNK) > 0).groupBy(plan.key, CHUNK).agg(*aggs)
-    wc = Window.partitionBy(plan.key).orderBy(CHUNK)
+    wc = Window.partitionBy(plan.key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    wc_rev = Window.partitionBy(plan.key).orderBy(F.col(CHUNK).desc()).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
         plan.key,
         CHUNK,
-        *[
-            F.last(f"_s_{n}", ignorenulls=True).over(wc.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_in_{n}")
-            for n in backward
-        ],
-        *[
-            F.first(f"_s_{n}", ignorenulls=True).over(wc.rowsBetween(1, Window.unboundedFollowing)).alias(f"_in_{n}")
-            for n in next_after
-        ],
+        *[F.last(f"_s_{n}", ignorenulls=True).over(wc).alias(f"_in_{n}") for n in backward],
+        *[F.last(f"_s_{n}", ignorenulls=True).over(wc_rev).alias(f"_in_{n}") for n in next_after],
+        *[F.max(f"_s_{n}").over(wc).alias(f"_in_{n}") for n in max_before],
     )
     if plan.summary_rows_bound() <= BROADCAST_SUMMARY_ROWS:
         carried = F.broadcast(carried)
@@ -175,6 +183,8 @@ def ordered_scan(
     final = [F.col(c) for c in df.columns]
     for n in [*last_before, *last_upto, *next_after]:
         final.append(F.coalesce(F.col(n), F.col(f"_in_{n}")).alias(n))
+    for n in max_before:
+        final.append(F.greatest(F.col(n), F.col(f"_in_{n}")).alias(n))
     final += [F.col(n) for n in local]
     return joined.select(*final)
 
