@@ -1,0 +1,83 @@
+"""A Bloom filter built and probed with Spark column expressions.
+
+The filter answers "is this id in the set?" with no false negatives and a small
+false-positive rate, without shuffling the probing side.  Bit positions come
+from double hashing (two built-in hashes, ``h1 + i * h2``); the bits are set by
+a grouped aggregate over 64-bit words, so building it is distributed too.  The
+words are collected and shipped in the plan as one binary literal, which is only
+done while the filter is no larger than ``MAX_FILTER_BITS``; past that size the
+caller should use an exact join instead (see ``membership``).
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest filter shipped with the plan (bits); 2^26 bits is 8 MiB.
+MAX_FILTER_BITS = 1 << 26
+
+# Sizing for about 0.3% false positives.
+BITS_PER_KEY = 12
+HASHES = 8
+
+
+def _positions(col: Column, bits: int, hashes: int) -> list[Column]:
+    h1 = F.xxhash64(col)
+    h2 = F.hash(col).cast("long")
+    return [F.pmod(h1 + F.lit(i) * h2, F.lit(bits)) for i in range(hashes)]
+
+
+def filter_bits(n_keys: int) -> int:
+    """Number of bits (a multiple of 64) for ``n_keys`` keys."""
+    return max(64, int(math.ceil(n_keys * BITS_PER_KEY / 64.0)) * 64)
+
+
+def build_bloom(keys: DataFrame, col: str, bits: int, hashes: int = HASHES) -> list[int]:
+    """The filter's 64-bit words for the non-null values of ``col``."""
+    pos = F.explode(F.array(*_positions(F.col(col), bits, hashes))).alias("p")
+    words = (
+        keys.where(F.col(col).isNotNull())
+        .select(pos)
+        .groupBy((F.col("p") / 64).cast("long").alias("w"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("p") % 64).cast("int"))).alias("bits"))
+    )
+    out = [0] * (bits // 64)
+    # At most bits / 64 rows, bounded by MAX_FILTER_BITS.
+    for w, b in words.collect():
+        out[int(w)] = int(b)
+    return out
+
+
+def might_contain(words: list[int], col: Column, hashes: int = HASHES) -> Column:
+    """True when every probed bit of ``col`` is set (false for null).
+
+    The words travel as one binary literal (little-endian 64-bit words), and a
+    probe reads the byte holding its bit.
+    """
+    bits = len(words) * 64
+    blob = b"".join((w & 0xFFFFFFFFFFFFFFFF).to_bytes(8, "little") for w in words)
+    arr = F.unhex(F.lit(blob.hex()))
+    test = F.lit(True)
+    for p in _positions(col, bits, hashes):
+        byte = F.conv(F.hex(F.substring(arr, (p / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+        test = test & (F.call_function("shiftright", byte, (p % 8).cast("int")).bitwiseAND(F.lit(1)) == F.lit(1))
+    return F.when(col.isNull(), F.lit(False)).otherwise(test)
+
+
+def membership(probe: DataFrame, col: str, keys: DataFrame, key_col: str, out: str = "known") -> DataFrame:
+    """Add a boolean ``out``: whether ``probe[col]`` occurs in ``keys[key_col]``.
+
+    Uses a Bloom filter when the key set is small enough to ship with the plan
+    (no false negatives; rare false positives), else an exact shuffle join.
+    """
+    n = keys.where(F.col(key_col).isNotNull()).count()
+    bits = filter_bits(n)
+    if bits <= MAX_FILTER_BITS:
+        words = build_bloom(keys, key_col, bits)
+        return probe.withColumn(out, might_contain(words, F.col(col)))
+    distinct = keys.select(F.col(key_col).alias("_m_key")).where(F.col("_m_key").isNotNull()).distinct()
+    joined = probe.join(distinct, probe[col] == distinct["_m_key"], "left")
+    return joined.withColumn(out, F.col("_m_key").isNotNull()).drop("_m_key")

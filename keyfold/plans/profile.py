@@ -30,7 +30,7 @@ def utc_day(ts: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def _updates(spark: SparkSession, data_dir: str, *columns: str, with_error: bool = False) -> DataFrame:
+def distinct_updates(spark: SparkSession, data_dir: str, *columns: str, with_error: bool = False) -> DataFrame:
     """Distinct updates (copies removed) of all feeds with the given columns."""
     feeds = read_feeds(spark, data_dir)
     out = None
@@ -45,7 +45,7 @@ def _updates(spark: SparkSession, data_dir: str, *columns: str, with_error: bool
 
 def updates_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates per entity and feed with first and last arrival and event-time range."""
-    rows = _updates(spark, data_dir, "data_id", "ts").where(F.col("data_id").isNotNull())
+    rows = distinct_updates(spark, data_dir, "data_id", "ts").where(F.col("data_id").isNotNull())
     return rows.groupBy("data_id", "feed").agg(
         F.count(F.lit(1)).alias("updates"),
         F.min("seq").alias("first_seq"),
@@ -58,7 +58,7 @@ def updates_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_ids_by_updates(spark: SparkSession, data_dir: str, k: int = TOP_IDS) -> DataFrame:
     """The k entities with the most updates over all feeds, with their share."""
     counts = (
-        _updates(spark, data_dir, "data_id").where(F.col("data_id").isNotNull()).groupBy("data_id").count()
+        distinct_updates(spark, data_dir, "data_id").where(F.col("data_id").isNotNull()).groupBy("data_id").count()
     )
     total = counts.agg(F.sum("count")).collect()[0][0] or 0
     # orderBy + limit plans as a per-partition top-k merged on one task: k rows each.
@@ -74,7 +74,7 @@ def top_ids_by_updates(spark: SparkSession, data_dir: str, k: int = TOP_IDS) ->
 
 def feed_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates, invalid updates and distinct ids per feed and UTC hour of event time."""
-    rows = _updates(spark, data_dir, "data_id", "ts", with_error=True)
+    rows = distinct_updates(spark, data_dir, "data_id", "ts", with_error=True)
     return rows.groupBy("feed", utc_hour("ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("updates"),
         F.count("error").alias("invalid"),
@@ -138,7 +138,7 @@ def replayed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates whose event time is earlier than that of an earlier-arrived update of
     the same entity and feed, with the largest earlier event time and the lag."""
-    rows = _updates(spark, data_dir, "data_id", "ts").where(F.col("data_id").isNotNull())
+    rows = distinct_updates(spark, data_dir, "data_id", "ts").where(F.col("data_id").isNotNull())
     keyed = rows.withColumn("_k", F.concat(F.col("feed"), F.lit("|"), F.col("data_id")))
     plan = plan_scan(keyed, "_k", "seq")
     scanned = ordered_scan(with_chunks(keyed, plan), plan, max_before={"prior_max_ts": F.col("ts")})
@@ -149,7 +149,7 @@ def out_of_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def id_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that differ only by letter case or surrounding spaces and control characters."""
-    rows = _updates(spark, data_dir, "data_id").where(F.col("data_id").isNotNull())
+    rows = distinct_updates(spark, data_dir, "data_id").where(F.col("data_id").isNotNull())
     trim_chars = "".join(chr(i) for i in range(0x21))
     norm = F.upper(F.trim(F.col("data_id"), F.lit(trim_chars)))
     g = rows.groupBy(norm.alias("norm")).agg(
@@ -160,7 +160,7 @@ def id_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_transport_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transport keys used with two or more entity ids."""
-    rows = _updates(spark, data_dir, "key", "data_id").where(
+    rows = distinct_updates(spark, data_dir, "key", "data_id").where(
         F.col("key").isNotNull() & F.col("data_id").isNotNull()
     )
     g = rows.groupBy("key").agg(F.countDistinct("data_id").alias("ids"), F.count(F.lit(1)).alias("updates"))
