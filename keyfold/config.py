@@ -38,3 +38,30 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint folder for the outputs of one run of a job."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, "keyfold", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``keyfold`` importable in Python workers (once per application).
+
+    Jobs with pandas UDFs or stateful pandas functions pickle references to
+    this package; executors get a zip of it through ``addPyFile``.  The zip is
+    written under the checkpoint folder.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    base = work_dir(spark, "pyfiles")
+    local = base[len("file:"):] if base.startswith("file:") else base
+    if "://" in local:
+        local = tempfile.mkdtemp(prefix="keyfold-pyfiles-")
+    os.makedirs(local, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(local, "keyfold"), "zip", os.path.dirname(pkg), "keyfold")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

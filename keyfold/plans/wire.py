@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.config import work_dir
+from keyfold.config import ship_package, work_dir
 from keyfold.functions.codec import REASONS, decoder, encode_record, schema_fields, schema_id_of
 from keyfold.functions.errors import dead_letter_text
 from keyfold.operators.fold import fold, strict_gate
@@ -60,6 +60,7 @@ def feed_of_topic() -> Column:
 
 def decode(wire: DataFrame, registry: dict[str, dict[int, list[str]]]) -> DataFrame:
     """Wire records with their decode outcome (``d.reason`` null when decoded)."""
+    ship_package(wire.sparkSession)
     udf = decoder(registry)
     return wire.select("*", udf(F.col("topic"), F.col("value")).alias("d"))
 

@@ -1,0 +1,96 @@
+"""The per-entity fold on streams: one durable state record per entity.
+
+An update-mode aggregate emits one row per key per micro-batch and streams
+reject ordered windows, so the changelog (one row per update) comes from
+``applyInPandasWithState``: per entity and micro-batch, the entity's rows are
+sorted by the apply order, copies dropped, and each stored field carried
+forward from the saved state.  The state holds the five fields, whether a
+main update was seen, and the last applied seq, so a copy or replay of an
+already applied seq (in a later micro-batch) changes nothing.
+
+Gates and defaults are applied afterwards as the same columns batch jobs use.
+State is kept for every entity for ever (no timeout), as the reconciliation
+requires; on large jobs use the RocksDB state store provider.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from keyfold.config import ship_package
+from keyfold.schema import FIELD_DEFAULT, MAIN, STATE_FIELDS
+
+FOLD_STATE_SCHEMA = T.StructType(
+    [
+        *[T.StructField(f, T.StringType(), True) for f in STATE_FIELDS],
+        T.StructField("has_main", T.BooleanType(), True),
+        T.StructField("last_seq", T.LongType(), True),
+    ]
+)
+
+
+def _fold_batch(pdf: pd.DataFrame, saved, order: Sequence[str], skip_applied: bool):
+    """Fold one entity's rows of one micro-batch onto its saved state."""
+    pdf = pdf.sort_values(list(order), kind="stable").drop_duplicates(subset=list(order))
+    if saved is not None:
+        prev, has_main, last = list(saved[:5]), bool(saved[5]), saved[6]
+    else:
+        prev, has_main, last = [FIELD_DEFAULT] * 5, False, None
+    if skip_applied and last is not None:
+        pdf = pdf[pdf[order[0]] > last]
+    if pdf.empty:
+        return None, None
+    pdf = pdf.copy()
+    for i, f in enumerate(STATE_FIELDS):
+        pdf[f] = pdf[f].ffill().fillna(prev[i])
+        pdf[f"prev_{f}"] = pdf[f].shift(1).fillna(prev[i])
+    pdf["has_main"] = (pdf["feed"] == MAIN).cummax() | has_main
+    pdf["is_new"] = False
+    if saved is None:
+        pdf.iloc[0, pdf.columns.get_loc("is_new")] = True
+    tail = pdf.iloc[-1]
+    new_last = int(tail[order[0]]) if skip_applied else None
+    new_state = (*[str(tail[f]) for f in STATE_FIELDS], bool(tail["has_main"]), new_last)
+    return pdf, new_state
+
+
+def fold_stream(
+    updates: DataFrame,
+    order: Sequence[str] = ("seq",),
+    skip_applied: bool = True,
+    key: str = "data_id",
+    with_prev: bool = False,
+) -> DataFrame:
+    """Streaming fold of valid updates in the unified layout.
+
+    Output: every input column, with the five stored fields replaced by the
+    state after the update, plus ``has_main``; with ``with_prev`` also
+    ``prev_<field>`` (the state before it) and ``is_new`` (first update ever
+    applied to the entity).  ``skip_applied`` drops updates whose first order
+    column is at or below the last applied one (use it when that column is a
+    unique arrival sequence).
+    """
+    ship_package(updates.sparkSession)
+    extra = [T.StructField("has_main", T.BooleanType(), True)]
+    if with_prev:
+        extra += [T.StructField(f"prev_{f}", T.StringType(), True) for f in STATE_FIELDS]
+        extra += [T.StructField("is_new", T.BooleanType(), True)]
+    out_schema = T.StructType([f for f in updates.schema.fields] + extra)
+    columns = out_schema.fieldNames()
+
+    def step(_key, pdfs, state):
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        folded, new_state = _fold_batch(pdf, state.get if state.exists else None, order, skip_applied)
+        if folded is None:
+            return
+        state.update(new_state)
+        yield folded[columns]
+
+    return updates.groupBy(key).applyInPandasWithState(
+        step, out_schema, FOLD_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
