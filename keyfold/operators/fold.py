@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions.text import gate_main_present, gate_strict, has_content
-from keyfold.operators.scan import CHUNK, DEFAULT_HOT_KEY_ROWS, ScanPlan, ordered_scan, plan_scan, with_chunks
+from keyfold.operators.scan import CHUNK, ScanPlan, ordered_scan, plan_scan, with_chunks
 from keyfold.schema import CHANGELOG_COLUMNS, FEEDS, FIELD_DEFAULT, MAIN, STATE_FIELDS
 
 KEY = "data_id"
@@ -37,7 +37,7 @@ def prev(field: str) -> str:
 
 
 def fold(
-    valid: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS, order: tuple[str, ...] = (ORDER,)
+    valid: DataFrame, hot_key_rows: int | None = None, order: tuple[str, ...] = (ORDER,)
 ) -> DataFrame:
     """Each distinct valid update with the state before and after it.
 
@@ -51,7 +51,7 @@ def fold(
 
 
 def fold_planned(
-    valid: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS, order: tuple[str, ...] = (ORDER,)
+    valid: DataFrame, hot_key_rows: int | None = None, order: tuple[str, ...] = (ORDER,)
 ) -> tuple[DataFrame, ScanPlan]:
     """``fold`` that keeps the chunk column and returns its scan plan, so that a
     further ordered scan over the result reuses the same partitioning and order
@@ -103,7 +103,7 @@ def changelog(folded: DataFrame, gate: Column) -> DataFrame:
 def reconcile(
     valid: DataFrame,
     policy: str | Column = "strict",
-    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    hot_key_rows: int | None = None,
     order: tuple[str, ...] = (ORDER,),
 ) -> DataFrame:
     """Changelog of valid updates under an emission policy ('strict', 'main_present' or a Column)."""

@@ -25,8 +25,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows one key may bring to one window task before it is cut into chunks.
+# Rows one key may bring to one window task before it is cut into chunks; the
+# session setting HOT_KEY_ROWS_CONF overrides it.
 DEFAULT_HOT_KEY_ROWS = 4_000_000
+HOT_KEY_ROWS_CONF = "keyfold.scan.hotKeyRows"
 
 # Largest per-chunk summary (rows) that is broadcast to the scan; above it the
 # summary is joined with a shuffle.
@@ -64,8 +66,13 @@ class ScanPlan:
         return F.struct(*[F.col(c) for c in self.order])
 
 
+def hot_key_rows_setting(df: DataFrame) -> int:
+    """The hot-key threshold from the session (``keyfold.scan.hotKeyRows``) or the default."""
+    return int(df.sparkSession.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def plan_scan(
-    df: DataFrame, key: str, order: str | tuple[str, ...], hot_key_rows: int = DEFAULT_HOT_KEY_ROWS
+    df: DataFrame, key: str, order: str | tuple[str, ...], hot_key_rows: int | None = None
 ) -> ScanPlan:
     """Find hot keys and, if there are any, the order values that cut them into chunks.
 
@@ -73,6 +80,8 @@ def plan_scan(
     on the first one, which must be numeric or a timestamp.
     """
     order = (order,) if isinstance(order, str) else tuple(order)
+    if hot_key_rows is None:
+        hot_key_rows = hot_key_rows_setting(df)
     counts = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > hot_key_rows)
     # At most rows / hot_key_rows keys can pass the filter.
     hot = counts.collect()
@@ -193,7 +202,7 @@ def scan(
     df: DataFrame,
     key: str,
     order: str,
-    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    hot_key_rows: int | None = None,
     **exprs,
 ) -> DataFrame:
     """Plan and run one ordered scan; the chunk column is dropped from the result."""
