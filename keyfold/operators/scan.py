@@ -176,7 +176,8 @@ def ordered_scan(
     aggs += [F.max(e).alias(f"_s_{n}") for n, e in max_before.items()]
     if not aggs:
         return out
-    summary = df.where(F.col(CHUNK) > 0).groupBy(plan.key, CHUNK).agg(*aggs)
+    # Hot rows only; the key filter reaches the scan as an IN filter.
+    summary = df.where(F.col(plan.key).isin(list(plan.hot_keys))).groupBy(plan.key, CHUNK).agg(*aggs)
     wc = Window.partitionBy(plan.key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     wc_rev = Window.partitionBy(plan.key).orderBy(F.col(CHUNK).desc()).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(

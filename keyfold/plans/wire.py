@@ -65,7 +65,7 @@ def decode(wire: DataFrame, registry: dict[str, dict[int, list[str]]]) -> DataFr
     return wire.select("*", udf(F.col("topic"), F.col("value")).alias("d"))
 
 
-def _decoded_rows(decoded: DataFrame) -> DataFrame:
+def decoded_rows(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("d.reason").isNull()).select(
         "topic",
         "partition",
@@ -81,7 +81,7 @@ def _decoded_rows(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _dead_rows(decoded: DataFrame) -> DataFrame:
+def dead_letter_rows(decoded: DataFrame) -> DataFrame:
     failing = F.when(F.col("value").isNotNull(), F.hex(F.col("value")))
     return decoded.where(F.col("d.reason").isNotNull()).select(
         "topic",
@@ -96,13 +96,13 @@ def _dead_rows(decoded: DataFrame) -> DataFrame:
 def decode_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw topic records decoded into typed main and satellite updates."""
     wire = read_wire_records(spark, data_dir)
-    return _decoded_rows(decode(wire, load_registry(spark, data_dir)))
+    return decoded_rows(decode(wire, load_registry(spark, data_dir)))
 
 
 def wire_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw topic records that do not decode, with the first reason that applies."""
     wire = read_wire_records(spark, data_dir)
-    return _dead_rows(decode(wire, load_registry(spark, data_dir)))
+    return dead_letter_rows(decode(wire, load_registry(spark, data_dir)))
 
 
 def wire_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:

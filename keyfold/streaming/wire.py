@@ -8,10 +8,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from keyfold.operators.fold import strict_gate
-from keyfold.plans.wire import WIRE_ORDER, _dead_rows, _decoded_rows, decode, wire_updates
+from keyfold.plans.wire import WIRE_ORDER, dead_letter_rows, decoded_rows, decode, wire_updates
 from keyfold.schema import STATE_FIELDS
 from keyfold.streaming.fold import fold_stream
-from keyfold.streaming.jobs import AVAILABLE_NOW, _sink, read_wire_stream
+from keyfold.streaming.jobs import AVAILABLE_NOW, file_sink, read_wire_stream
 
 
 def start_wire_decode(
@@ -26,9 +26,9 @@ def start_wire_decode(
 ) -> list[StreamingQuery]:
     """Two queries over the record stream: typed updates, and dead letters (own checkpoints)."""
     decoded = decode(read_wire_stream(spark, source, max_files_per_trigger), registry)
-    ok = _sink(_decoded_rows(decoded), decoded_dir, checkpoint + "/decoded", trigger)
+    ok = file_sink(decoded_rows(decoded), decoded_dir, checkpoint + "/decoded", trigger)
     decoded2 = decode(read_wire_stream(spark, source, max_files_per_trigger), registry)
-    dead = _sink(_dead_rows(decoded2), dead_dir, checkpoint + "/dead", trigger)
+    dead = file_sink(dead_letter_rows(decoded2), dead_dir, checkpoint + "/dead", trigger)
     return [ok, dead]
 
 
@@ -46,9 +46,9 @@ def start_wire_reconcile(
     Within a micro-batch updates apply in (timestamp, feed, partition, offset)
     order; across micro-batches in arrival order.
     """
-    decoded = _decoded_rows(decode(read_wire_stream(spark, source, max_files_per_trigger), registry))
+    decoded = decoded_rows(decode(read_wire_stream(spark, source, max_files_per_trigger), registry))
     folded = fold_stream(wire_updates(decoded), order=WIRE_ORDER, skip_applied=False)
     log = folded.where(strict_gate()).select(
         "topic", "partition", "offset", "timestamp", "data_id", *STATE_FIELDS, "headers"
     )
-    return _sink(log, out_dir, checkpoint, trigger)
+    return file_sink(log, out_dir, checkpoint, trigger)
