@@ -34,29 +34,59 @@ FOLD_STATE_SCHEMA = T.StructType(
 )
 
 
-def _fold_batch(pdf: pd.DataFrame, saved, order: Sequence[str], skip_applied: bool):
-    """Fold one entity's rows of one micro-batch onto its saved state."""
-    pdf = pdf.sort_values(list(order), kind="stable").drop_duplicates(subset=list(order))
+def _present(v) -> bool:
+    return v is not None and v == v
+
+
+def _fold_batch(pdf: pd.DataFrame, saved, order: Sequence[str], skip_applied: bool, with_prev: bool = False):
+    """Fold one entity's rows of one micro-batch onto its saved state.
+
+    Groups are small (one entity, one micro-batch), so this is a plain loop
+    over column lists; pandas is only used to cut and build the frames.
+    """
+    n = len(pdf)
+    order_cols = [pdf[c].tolist() for c in order]
+    keys = order_cols[0] if len(order) == 1 else list(zip(*order_cols))
+    first_order = order_cols[0]
+    rows = sorted(range(n), key=keys.__getitem__)
+    feeds = pdf["feed"].tolist()
+    values = [pdf[f].tolist() for f in STATE_FIELDS]
     if saved is not None:
-        prev, has_main, last = list(saved[:5]), bool(saved[5]), saved[6]
+        cur, has_main, last = list(saved[:5]), bool(saved[5]), saved[6]
     else:
-        prev, has_main, last = [FIELD_DEFAULT] * 5, False, None
-    if skip_applied and last is not None:
-        pdf = pdf[pdf[order[0]] > last]
-    if pdf.empty:
+        cur, has_main, last = [FIELD_DEFAULT] * 5, False, None
+    taken, after, before, mains, news = [], [], [], [], []
+    previous = object()
+    is_new = saved is None
+    for i in rows:
+        k = keys[i]
+        if k == previous:
+            continue
+        previous = k
+        if skip_applied and last is not None and first_order[i] <= last:
+            continue
+        before.append(tuple(cur))
+        for j in range(5):
+            v = values[j][i]
+            if _present(v):
+                cur[j] = v
+        if feeds[i] == MAIN:
+            has_main = True
+        taken.append(i)
+        after.append(tuple(cur))
+        mains.append(has_main)
+        news.append(is_new)
+        is_new = False
+    if not taken:
         return None, None
-    pdf = pdf.copy()
-    for i, f in enumerate(STATE_FIELDS):
-        pdf[f] = pdf[f].ffill().fillna(prev[i])
-        pdf[f"prev_{f}"] = pdf[f].shift(1).fillna(prev[i])
-    pdf["has_main"] = (pdf["feed"] == MAIN).cummax() | has_main
-    pdf["is_new"] = False
-    if saved is None:
-        pdf.iloc[0, pdf.columns.get_loc("is_new")] = True
-    tail = pdf.iloc[-1]
-    new_last = int(tail[order[0]]) if skip_applied else None
-    new_state = (*[str(tail[f]) for f in STATE_FIELDS], bool(tail["has_main"]), new_last)
-    return pdf, new_state
+    out = pdf.iloc[taken].reset_index(drop=True)
+    out[list(STATE_FIELDS)] = after
+    out["has_main"] = mains
+    if with_prev:
+        out[[f"prev_{f}" for f in STATE_FIELDS]] = before
+        out["is_new"] = news
+    new_last = int(first_order[taken[-1]]) if skip_applied else None
+    return out, (*cur, has_main, new_last)
 
 
 def fold_stream(
@@ -84,8 +114,10 @@ def fold_stream(
     columns = out_schema.fieldNames()
 
     def step(_key, pdfs, state):
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        folded, new_state = _fold_batch(pdf, state.get if state.exists else None, order, skip_applied)
+        parts = list(pdfs)
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        saved = state.get if state.exists else None
+        folded, new_state = _fold_batch(pdf, saved, order, skip_applied, with_prev)
         if folded is None:
             return
         state.update(new_state)

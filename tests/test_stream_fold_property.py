@@ -1,0 +1,59 @@
+"""The streaming fold step, applied micro-batch by micro-batch, equals the sequential model."""
+
+import random
+
+import pandas as pd
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from keyfold.schema import STATE_FIELDS
+from keyfold.streaming.fold import _fold_batch
+from tests import model
+
+TARGETS = {"main": ("main_info1", "main_info2"), "a": ("satellite_info1",), "b": ("satellite_info2",), "c": ("satellite_info3",)}
+
+
+def frame(rows):
+    data = {"seq": [], "feed": [], "data_id": []}
+    for f in STATE_FIELDS:
+        data[f] = []
+    for seq, feed, data_id, values in rows:
+        data["seq"].append(seq)
+        data["feed"].append(feed)
+        data["data_id"].append(data_id)
+        vals = dict(zip(TARGETS[feed], values))
+        for f in STATE_FIELDS:
+            data[f].append(vals.get(f))
+    return pd.DataFrame(data)
+
+
+@settings(max_examples=60, deadline=None)
+@given(seed=st.integers(0, 100_000), batches=st.integers(1, 6))
+def test_micro_batches_equal_model(seed, batches):
+    rng = random.Random(seed)
+    vals = ["", " ", "x", "y", " "]
+    ups = []
+    for seq in rng.sample(range(1, 500), rng.randint(1, 40)):
+        feed = rng.choice(list(TARGETS))
+        ups.append((seq, feed, rng.choice(["p", "q"]), tuple(rng.choice(vals) for _ in TARGETS[feed])))
+    ups += rng.sample(ups, min(3, len(ups)))  # copies, possibly in a later micro-batch
+    ups.sort(key=lambda u: u[0])
+    cuts = sorted(rng.sample(range(len(ups) + 1), min(batches - 1, len(ups) + 1)))
+    parts = [ups[i:j] for i, j in zip([0, *cuts], [*cuts, len(ups)])]
+    states, got = {}, []
+    for part in parts:
+        by_id = {}
+        for u in part:
+            by_id.setdefault(u[2], []).append(u)
+        for data_id, rows in by_id.items():
+            rows = rows[:]
+            rng.shuffle(rows)  # arrival order inside a micro-batch is not kept by the shuffle
+            out, new_state = _fold_batch(frame(rows), states.get(data_id), ("seq",), True, with_prev=True)
+            if out is None:
+                continue
+            states[data_id] = new_state
+            for r in out.itertuples(index=False):
+                got.append((r.seq, r.data_id, r.feed, *[getattr(r, f) for f in STATE_FIELDS]))
+    _, final, steps = model.run(ups)
+    assert sorted(got) == sorted((s, i, f, *after) for s, i, f, _before, after in steps)
+    assert {k: tuple(v[:5]) for k, v in states.items()} == final
