@@ -66,6 +66,15 @@ def unify(
     return out
 
 
+def copartition(df: DataFrame, key: str = "data_id") -> DataFrame:
+    """Bring all rows of an entity into one partition (hash exchange on the key).
+
+    The fold and the snapshot get this exchange from Spark on their own; use it
+    only to lay out data for later per-entity work.
+    """
+    return df.repartition(key)
+
+
 def valid_updates(unified: DataFrame) -> DataFrame:
     """Rows that may change state: non-null id and payload."""
     return unified.where(F.col("error").isNull()).drop("error")

@@ -16,9 +16,9 @@ from keyfold.operators.fold import fold, strict_gate
 from keyfold.operators.unify import dedupe_seq, is_valid
 from keyfold.plans.changelog import reconcile_strict
 from keyfold.schema import FEED_BY_TOPIC, FEED_RANK, FEEDS, STATE_FIELDS
+from keyfold.sources.avro import read_avro, write_avro
 from keyfold.sources.feeds import read_feeds, read_schema_versions, read_wire_records
 
-AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 SUBJECT_SUFFIX = "-value"
 # Subject of the combined record published on the output topic.
 OUTPUT_SUBJECT = "entity.full-value"
@@ -212,8 +212,8 @@ def feed_avro_files(spark: SparkSession, data_dir: str) -> DataFrame:
         names = schema_fields(reg.schema_json)
         valid = dedupe_seq(feeds[f.name].where(is_valid(f)).select("seq", "key", "ts", *names))
         path = os.path.join(base, f.name)
-        valid.write.format(AVRO).option("avroSchema", schema).mode("errorifexists").save(path)
-        back = spark.read.format(AVRO).option("avroSchema", schema).load(path)
+        write_avro(valid, path, schema)
+        back = read_avro(spark, path, schema)
         sat = [n for n in names if n.startswith("satellite_info")]
         parts.append(
             back.select(
