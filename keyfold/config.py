@@ -44,24 +44,21 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``keyfold`` importable in Python workers (once per application).
+    """Make ``keyfold`` importable in local-mode Python workers (once per application).
 
     Jobs with pandas UDFs or stateful pandas functions pickle references to
-    this package; executors get a zip of it through ``addPyFile``.  The zip is
-    written under the checkpoint folder.
+    this package.  On a cluster the package is installed on the executors (or
+    passed with ``--py-files``); in local mode, where workers may start in
+    another directory, a zip of it is added with ``addPyFile``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     import shutil
 
     pkg = os.path.dirname(os.path.abspath(__file__))
-    base = work_dir(spark, "pyfiles")
-    local = base[len("file:"):] if base.startswith("file:") else base
-    if "://" in local:
-        local = tempfile.mkdtemp(prefix="keyfold-pyfiles-")
-    os.makedirs(local, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(local, "keyfold"), "zip", os.path.dirname(pkg), "keyfold")
+    folder = tempfile.mkdtemp(prefix="keyfold-pyfiles-")
+    archive = shutil.make_archive(os.path.join(folder, "keyfold"), "zip", os.path.dirname(pkg), "keyfold")
     sc.addPyFile(archive)
     _SHIPPED.add(app)
