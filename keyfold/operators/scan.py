@@ -14,11 +14,15 @@ inherits from the chunks before (or after) it comes from a per-chunk summary
 of the hot rows only, scanned once more over chunks and joined back.  That
 summary has at most (hot keys x chunks) rows, which is checked before it is
 broadcast.
+
+Scan plans are remembered per input (Spark's canonical plan hash) for the
+session, so repeated jobs over the same tables run the detection once.
 """
 
 from __future__ import annotations
 
 import math
+from collections import OrderedDict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -36,6 +40,12 @@ BROADCAST_SUMMARY_ROWS = 200_000
 
 CHUNK = "_chunk"
 
+# Scan plans by (application, canonical plan hash, key, order, threshold).  A
+# plan only decides how rows are grouped into window tasks, never the result,
+# so an out-of-date entry costs balance, not correctness.
+_PLANS: OrderedDict = OrderedDict()
+_PLANS_KEPT = 64
+
 
 @dataclass(frozen=True)
 class ScanPlan:
@@ -82,6 +92,18 @@ def plan_scan(
     order = (order,) if isinstance(order, str) else tuple(order)
     if hot_key_rows is None:
         hot_key_rows = hot_key_rows_setting(df)
+    cache_key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), key, order, hot_key_rows)
+    if cache_key in _PLANS:
+        _PLANS.move_to_end(cache_key)
+        return _PLANS[cache_key]
+    plan = _find_hot_keys(df, key, order, hot_key_rows)
+    _PLANS[cache_key] = plan
+    while len(_PLANS) > _PLANS_KEPT:
+        _PLANS.popitem(last=False)
+    return plan
+
+
+def _find_hot_keys(df: DataFrame, key: str, order: tuple[str, ...], hot_key_rows: int) -> ScanPlan:
     counts = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > hot_key_rows)
     # At most rows / hot_key_rows keys can pass the filter.
     hot = counts.collect()
