@@ -57,3 +57,21 @@ def test_micro_batches_equal_model(seed, batches):
     _, final, steps = model.run(ups)
     assert sorted(got) == sorted((s, i, f, *after) for s, i, f, _before, after in steps)
     assert {k: tuple(v[:5]) for k, v in states.items()} == final
+
+
+def test_scenarios_in_one_and_in_many_micro_batches():
+    from tests.test_fold_model import SCENARIOS, as_updates
+
+    for name, (steps, strict_seqs, main_present_seqs) in SCENARIOS.items():
+        ups = as_updates(steps)
+        for batches in ([ups], [[u] for u in ups]):
+            saved, rows = None, []
+            for part in batches:
+                out, new_state = _fold_batch(frame(part), saved, ("seq",), True)
+                if out is not None:
+                    saved = new_state
+                    rows += list(out.itertuples(index=False))
+            strict = [r.seq for r in rows if r.feed == "main" or (model.has_content(r.main_info1) and model.has_content(r.main_info2))]
+            main_present = [r.seq for r in rows if r.main_info1 != ""]
+            assert sorted(strict) == strict_seqs, name
+            assert sorted(main_present) == main_present_seqs, name
