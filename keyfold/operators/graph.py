@@ -21,7 +21,8 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, node: str, other: s
     ``nodes`` has column ``node``; ``edges`` has columns ``node`` and ``other``.
     Rounds are bounded by the graph's diameter.
     """
-    edges = edges.select(node, other).distinct()
+    # Both inputs are read every round: materialise them once.
+    edges = edges.select(node, other).distinct().checkpoint()
     labels = nodes.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
     while True:
         other_label = edges.join(labels, node).groupBy(other).agg(F.min("label").alias("label"))

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.config import ship_package, work_dir
+from keyfold.config import ensure_checkpoint_dir, ship_package, work_dir
 from keyfold.functions.codec import REASONS, decoder, encode_record, schema_fields, schema_id_of
 from keyfold.functions.errors import dead_letter_text
 from keyfold.operators.fold import fold, strict_gate
@@ -167,7 +167,10 @@ def wire_updates(decoded_rows: DataFrame) -> DataFrame:
 def wire_reconcile_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict changelog straight from raw topic records: decode, then fold in
     (timestamp, feed, partition, offset) order."""
-    rows = wire_updates(decode_wire_records(spark, data_dir))
+    ensure_checkpoint_dir(spark)
+    # Decoding runs Python; checkpoint the decoded rows so that the hot-key
+    # detection and the fold read them instead of decoding twice.
+    rows = wire_updates(decode_wire_records(spark, data_dir)).checkpoint()
     folded = fold(rows, order=WIRE_ORDER)
     return folded.where(strict_gate()).select(
         "topic", "partition", "offset", "timestamp", "data_id", *STATE_FIELDS, "headers"
