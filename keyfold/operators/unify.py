@@ -80,13 +80,28 @@ def valid_updates(unified: DataFrame) -> DataFrame:
     return unified.where(F.col("error").isNull()).drop("error")
 
 
-def unify_valid(feeds: Mapping[str, DataFrame]) -> DataFrame:
+def unify_valid(feeds: Mapping[str, DataFrame], on_invalid: str = "route") -> DataFrame:
     """Valid rows of all feeds (copies kept) in the unified layout.
 
-    The validity test is applied per feed before the union, as plain
-    IS NOT NULL conjunctions that reach the parquet scan.
+    ``on_invalid="route"`` leaves invalid rows out (``dead_letters`` lists
+    them); ``"fail"`` stops the job at the first invalid row instead.  The
+    validity test is applied per feed before the union, as plain IS NOT NULL
+    conjunctions that reach the parquet scan.
     """
-    parts = [tag_feed(feeds[f.name].where(is_valid(f)), f, with_error=False) for f in FEEDS if f.name in feeds]
+    if on_invalid not in ("route", "fail"):
+        raise ValueError("on_invalid must be 'route' or 'fail'")
+    parts = []
+    for f in FEEDS:
+        if f.name not in feeds:
+            continue
+        df = feeds[f.name]
+        if on_invalid == "fail":
+            err = feed_error(f)
+            check = F.when(err.isNotNull(), F.raise_error(F.concat(F.lit(f"invalid {f.name} update: "), err)))
+            df = df.where(check.isNull())
+        else:
+            df = df.where(is_valid(f))
+        parts.append(tag_feed(df, f, with_error=False))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

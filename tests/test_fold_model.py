@@ -140,3 +140,17 @@ def test_property_random_updates(spark, seed, hot):
     rng = random.Random(seed)
     ups = random_updates(rng, 60, ["h", "h", "h", "i", "j"])
     check_against_model(spark, ups, hot_key_rows=hot)
+
+
+def test_invalid_rows_route_or_fail(spark):
+    import pytest as _pytest
+
+    ups = [(1, "main", "x", ("m1", "m2")), (2, "a", None, ("a",)), (3, "b", "x", (None,))]
+    feeds = feeds_from_updates(spark, ups)
+    routed = reconcile(unify_valid(feeds), "strict").collect()
+    assert [r.seq for r in routed] == [1]
+    from keyfold.operators.unify import dead_letters
+
+    assert sorted((r.seq, r.reason) for r in dead_letters(feeds).collect()) == [(2, "null data_id"), (3, "null satellite_info_b")]
+    with _pytest.raises(Exception, match="invalid"):
+        reconcile(unify_valid(feeds, on_invalid="fail"), "strict").collect()
