@@ -15,10 +15,12 @@ requires; on large jobs use the RocksDB state store provider.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -38,19 +40,15 @@ def _present(v) -> bool:
     return v is not None and v == v
 
 
-def _fold_batch(pdf: pd.DataFrame, saved, order: Sequence[str], skip_applied: bool, with_prev: bool = False):
-    """Fold one entity's rows of one micro-batch onto its saved state.
+def _fold_rows(keys, first_order, feeds, values, saved, skip_applied: bool):
+    """The fold over one entity's rows of one micro-batch, on plain lists.
 
-    Groups are small (one entity, one micro-batch), so this is a plain loop
-    over column lists; pandas is only used to cut and build the frames.
+    ``values[i]`` holds the five field values row ``i`` carries (None where it
+    carries none).  Returns the applied row indices in apply order, the state
+    before and after each, has_main after each, whether each is the entity's
+    first update, and the new saved state.
     """
-    n = len(pdf)
-    order_cols = [pdf[c].tolist() for c in order]
-    keys = order_cols[0] if len(order) == 1 else list(zip(*order_cols))
-    first_order = order_cols[0]
-    rows = sorted(range(n), key=keys.__getitem__)
-    feeds = pdf["feed"].tolist()
-    values = [pdf[f].tolist() for f in STATE_FIELDS]
+    rows = sorted(range(len(keys)), key=keys.__getitem__)
     if saved is not None:
         cur, has_main, last = list(saved[:5]), bool(saved[5]), saved[6]
     else:
@@ -66,8 +64,7 @@ def _fold_batch(pdf: pd.DataFrame, saved, order: Sequence[str], skip_applied: bo
         if skip_applied and last is not None and first_order[i] <= last:
             continue
         before.append(tuple(cur))
-        for j in range(5):
-            v = values[j][i]
+        for j, v in enumerate(values[i]):
             if _present(v):
                 cur[j] = v
         if feeds[i] == MAIN:
@@ -78,15 +75,37 @@ def _fold_batch(pdf: pd.DataFrame, saved, order: Sequence[str], skip_applied: bo
         news.append(is_new)
         is_new = False
     if not taken:
+        return None
+    new_last = int(first_order[taken[-1]]) if skip_applied else None
+    return taken, before, after, mains, news, (*cur, has_main, new_last)
+
+
+def _order_keys(pdf: pd.DataFrame, order: Sequence[str]):
+    cols = [pdf[c].tolist() for c in order]
+    return (cols[0] if len(order) == 1 else list(zip(*cols))), cols[0]
+
+
+def _fold_batch(pdf: pd.DataFrame, saved, order: Sequence[str], skip_applied: bool, with_prev: bool = False):
+    """Fold one entity's rows (unified layout, one column per field) of one micro-batch."""
+    keys, first_order = _order_keys(pdf, order)
+    values = list(zip(*[pdf[f].tolist() for f in STATE_FIELDS]))
+    res = _fold_rows(keys, first_order, pdf["feed"].tolist(), values, saved, skip_applied)
+    if res is None:
         return None, None
+    taken, before, after, mains, news, new_state = res
     out = pdf.iloc[taken].reset_index(drop=True)
-    out[list(STATE_FIELDS)] = after
+    for j, f in enumerate(STATE_FIELDS):
+        out[f] = [a[j] for a in after]
     out["has_main"] = mains
     if with_prev:
-        out[[f"prev_{f}" for f in STATE_FIELDS]] = before
+        for j, f in enumerate(STATE_FIELDS):
+            out[f"prev_{f}"] = [b[j] for b in before]
         out["is_new"] = news
-    new_last = int(first_order[taken[-1]]) if skip_applied else None
-    return out, (*cur, has_main, new_last)
+    return out, new_state
+
+
+# Timestamps keep their microseconds through JSON.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def fold_stream(
@@ -104,25 +123,73 @@ def fold_stream(
     applied to the entity).  ``skip_applied`` drops updates whose first order
     column is at or below the last applied one (use it when that column is a
     unique arrival sequence).
+
+    Moving a column into a Python worker costs per entity and column, so only
+    the key, the order columns and two JSON texts travel: the feed with the
+    five field values, and every other column.  The JVM side turns them back
+    into typed columns.
     """
     ship_package(updates.sparkSession)
-    extra = [T.StructField("has_main", T.BooleanType(), True)]
-    if with_prev:
-        extra += [T.StructField(f"prev_{f}", T.StringType(), True) for f in STATE_FIELDS]
-        extra += [T.StructField("is_new", T.BooleanType(), True)]
-    out_schema = T.StructType([f for f in updates.schema.fields] + extra)
-    columns = out_schema.fieldNames()
+    order = tuple(order)
+    fixed = (key, *order)
+    carried = [c for c in updates.columns if c not in fixed and c not in STATE_FIELDS and c != "feed"]
+    meta_schema = T.StructType([updates.schema[c] for c in carried])
+    packed = updates.select(
+        *[F.col(c) for c in fixed],
+        F.to_json(F.array(F.col("feed"), *[F.col(f) for f in STATE_FIELDS])).alias("_in"),
+        F.to_json(F.struct(*[F.col(c) for c in carried]), JSON_OPTIONS).alias("_meta"),
+    )
+    out_schema = T.StructType(
+        [updates.schema[c] for c in fixed]
+        + [T.StructField("_meta", T.StringType(), True), T.StructField("_out", T.StringType(), True)]
+    )
 
     def step(_key, pdfs, state):
         parts = list(pdfs)
         pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        saved = state.get if state.exists else None
-        folded, new_state = _fold_batch(pdf, saved, order, skip_applied, with_prev)
-        if folded is None:
+        keys, first_order = _order_keys(pdf, order)
+        inputs = [json.loads(v) for v in pdf["_in"].tolist()]
+        feeds = [x[0] for x in inputs]
+        values = [x[1:] for x in inputs]
+        res = _fold_rows(keys, first_order, feeds, values, state.get if state.exists else None, skip_applied)
+        if res is None:
             return
+        taken, before, after, mains, news, new_state = res
         state.update(new_state)
-        yield folded[columns]
-
-    return updates.groupBy(key).applyInPandasWithState(
+        out = pdf.iloc[taken][[*fixed, "_meta"]].reset_index(drop=True)
+        if with_prev:
+            rows = zip(taken, after, mains, before, news)
+            out["_out"] = [json.dumps([feeds[i], m, *a, *b, n]) for i, a, m, b, n in rows]
+        else:
+            out["_out"] = [json.dumps([feeds[i], m, *a]) for i, a, m in zip(taken, after, mains)]
+        yield out
+
+    folded = packed.groupBy(key).applyInPandasWithState(
         step, out_schema, FOLD_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    out_items = ["feed", "has_main", *STATE_FIELDS]
+    if with_prev:
+        out_items += [f"prev_{f}" for f in STATE_FIELDS] + ["is_new"]
+    unpacked = folded.select(
+        "*",
+        F.from_json("_meta", meta_schema, JSON_OPTIONS).alias("_m"),
+        F.from_json("_out", T.ArrayType(T.StringType())).alias("_o"),
+    )
+
+    def item(name: str):
+        v = F.col("_o").getItem(out_items.index(name))
+        return v.cast("boolean") if name in ("has_main", "is_new") else v
+
+    cols = []
+    for c in updates.columns:
+        if c in STATE_FIELDS or c == "feed":
+            cols.append(item(c).alias(c))
+        elif c in carried:
+            cols.append(F.col(f"_m.{c}").alias(c))
+        else:
+            cols.append(F.col(c))
+    cols.append(item("has_main").alias("has_main"))
+    if with_prev:
+        cols += [item(f"prev_{f}").alias(f"prev_{f}") for f in STATE_FIELDS]
+        cols.append(item("is_new").alias("is_new"))
+    return unpacked.select(*cols)
