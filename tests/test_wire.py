@@ -118,3 +118,12 @@ def test_feed_avro_files_round_trip(spark):
         "seq", "key", "ts", "data_id", F.col("satellite_info_a").alias("satellite_info")).distinct()
     b = back.where("feed = 'a'").select("seq", "key", "ts", "data_id", "satellite_info")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_jvm_encoder_matches_codec_at_varint_boundaries(spark):
+    lengths = [0, 1, 63, 64, 65, 127, 128, 8191, 8192, 8193, 20000]
+    texts = ["x" * n for n in lengths] + ["é" * 40, "語" * 3000, "\t  　"]
+    rows = [(t, "m") for t in texts]
+    df = spark.createDataFrame(rows, "a string, b string")
+    got = [bytes(r[0]) for r in df.select(codec.encode_record(105, [F.col("a"), F.col("b")])).collect()]
+    assert got == [codec.encode_frame(105, [a, b]) for a, b in rows]
