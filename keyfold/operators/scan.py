@@ -4,9 +4,10 @@ A scan carries values along each key's rows in order: "the last non-null value
 before this row" or "the first non-null value after it".  Written as a window
 partitioned by key, a key holding a third of all rows would land in one task.
 
-``plan_scan`` counts rows per key (a map-side combined aggregate) and collects
-the keys above ``hot_key_rows``; there can be at most ``rows / hot_key_rows``
-of them, so the list is bounded.  Rows of hot keys are cut into chunks at
+``plan_scan`` finds the keys with more than ``hot_key_rows`` rows: candidates
+from a grouped count over a Bernoulli sample, then an exact count of the
+candidates only (both combined map-side).  There can be at most
+``rows / hot_key_rows`` hot keys, so the list is bounded.  Rows of hot keys are cut into chunks at
 global quantiles of the order column, so every (key, chunk) window group holds
 at most about ``hot_key_rows`` rows; other keys keep one group each.  The scan
 then runs as a window over (key, chunk) groups, and the value each chunk
@@ -34,6 +35,9 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_KEY_ROWS = 4_000_000
 HOT_KEY_ROWS_CONF = "keyfold.scan.hotKeyRows"
 
+# Expected sampled rows of a key at the threshold when looking for hot keys.
+SAMPLED_ROWS_AT_THRESHOLD = 20_000
+
 # Largest per-chunk summary (rows) that is broadcast to the scan; above it the
 # summary is joined with a shuffle.
 BROADCAST_SUMMARY_ROWS = 200_000
@@ -104,7 +108,20 @@ def plan_scan(
 
 
 def _find_hot_keys(df: DataFrame, key: str, order: tuple[str, ...], hot_key_rows: int) -> ScanPlan:
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > hot_key_rows)
+    keyed = df.where(F.col(key).isNotNull())
+    fraction = min(1.0, SAMPLED_ROWS_AT_THRESHOLD / hot_key_rows)
+    if fraction < 1.0:
+        # Candidates from a Bernoulli sample: a key at the threshold expects
+        # SAMPLED_ROWS_AT_THRESHOLD sampled rows, so one far above it is never
+        # missed, and the shuffle carries a fraction of the distinct keys.  At
+        # most 2 / (fraction * hot_key_rows) of the sample's rows can qualify.
+        sampled = keyed.select(key).sample(fraction=fraction, seed=17).groupBy(key).count()
+        floor = fraction * hot_key_rows / 2
+        candidates = [r[0] for r in sampled.where(F.col("count") >= floor).select(key).collect()]
+        if not candidates:
+            return ScanPlan(key, order)
+        keyed = keyed.where(F.col(key).isin(candidates))
+    counts = keyed.groupBy(key).count().where(F.col("count") > hot_key_rows)
     # At most rows / hot_key_rows keys can pass the filter.
     hot = counts.collect()
     if not hot:
