@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.config import ensure_checkpoint_dir
+
 # Rows the bracket may hold; the collected slice stays below this.
 BRACKET_ROWS = 50_000
 
@@ -45,8 +47,15 @@ def exact_rank_value(df: DataFrame, column: str, rank: int, total: int):
 
 
 def lower_median(df: DataFrame, column: str):
-    """The lower median of the non-null values of ``column``."""
-    total = df.where(F.col(column).isNotNull()).count()
+    """The lower median of the non-null values of ``column``.
+
+    The selection reads the values several times; they are materialised once
+    in the checkpoint folder so that whatever produced them (a de-duplicating
+    shuffle, say) runs once.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.select(column).where(F.col(column).isNotNull()).checkpoint(eager=True)
+    total = df.count()
     if total == 0:
         return None
     return exact_rank_value(df, column, (total - 1) // 2, total)
