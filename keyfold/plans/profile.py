@@ -83,25 +83,24 @@ def feed_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def empty_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed and field: null, empty, whitespace-only, other white space and filled counts."""
+    """Per feed and field: null, empty, whitespace-only, other white space and filled counts.
+
+    Each row is classified where it is read (one small array of field classes
+    per row), and copies are removed with one exchange on seq for all feeds.
+    """
     feeds = read_feeds(spark, data_dir)
-    parts = []
+    rows = None
     for f in FEEDS:
         fields = ["data_id", *f.payload_columns]
-        rows = dedupe_seq(feeds[f.name].select("seq", *fields))
-        cells = F.explode(
-            F.array(*[F.struct(F.lit(c).alias("field"), text_class(c).alias("cls")) for c in fields])
-        )
-        parts.append(rows.select(F.lit(f.name).alias("feed"), cells.alias("x")))
-    cells = parts[0]
-    for p in parts[1:]:
-        cells = cells.unionByName(p)
+        cells = F.array(*[F.struct(F.lit(c).alias("field"), text_class(c).alias("cls")) for c in fields])
+        part = feeds[f.name].select("seq", F.lit(f.name).alias("feed"), cells.alias("cells"))
+        rows = part if rows is None else rows.unionByName(part)
+    exploded = dedupe_seq(rows).select("feed", F.explode("cells").alias("x"))
     classes = ["null", "empty", "blank", "other_space", "filled"]
-    out = cells.groupBy("feed", F.col("x.field").alias("field")).agg(
+    return exploded.groupBy("feed", F.col("x.field").alias("field")).agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count(F.when(F.col("x.cls") == F.lit(c), F.lit(1))).alias("nulls" if c == "null" else c) for c in classes],
     )
-    return out
 
 
 def exact_copy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
