@@ -7,9 +7,10 @@ partitioned by key, a key holding a third of all rows would land in one task.
 ``plan_scan`` finds the keys with more than ``hot_key_rows`` rows: candidates
 from a grouped count over a Bernoulli sample, then an exact count of the
 candidates only (both combined map-side).  There can be at most
-``rows / hot_key_rows`` hot keys, so the list is bounded.  Rows of hot keys are cut into chunks at
-global quantiles of the order column, so every (key, chunk) window group holds
-at most about ``hot_key_rows`` rows; other keys keep one group each.  The scan
+``rows / hot_key_rows`` hot keys, so the list is bounded.  Rows of hot keys
+are cut into chunks at global quantiles of the order column, so every
+(key, chunk) window group holds at most about ``hot_key_rows`` rows; other
+keys keep one group each.  The scan
 then runs as a window over (key, chunk) groups, and the value each chunk
 inherits from the chunks before (or after) it comes from a per-chunk summary
 of the hot rows only, scanned once more over chunks and joined back.  That
