@@ -38,3 +38,11 @@ def test_chunked_changelog_broadcasts_only_the_chunk_summary(spark):
     finally:
         spark.conf.unset(HOT_KEY_ROWS_CONF)
     assert "_chunk" in plan and "BroadcastHashJoin" in plan
+
+
+def test_no_frame_ends_at_unbounded_following(spark):
+    from keyfold.plans import prior
+
+    for job in (changelog.held_updates, history.state_history_scd2, prior.resume_from_prior_state):
+        plan = physical(job(spark, data_dir("sf0.01"))).lower()
+        assert "unboundedfollowing" not in plan, job.__name__
