@@ -1,14 +1,17 @@
 """Writers for the jobs' outputs: appended changelogs, replaced snapshots,
 two-way splits, bucketed tables and upserts by entity id.
 
-Where a job has two outputs (good rows and failures, kept and purged state)
-they are written in one pass as two partition folders of one table, so the
-input is read once.
+A table that is "replaced" gets a new ``version=<n>`` folder under its path
+and readers take the newest committed one (``read_table``); nothing under a
+caller's path is deleted.  Where a job has two outputs (good rows and
+failures, kept and purged state) they are written in one pass as two
+partition folders of one version, so the input is read once.
 """
 
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,20 +19,38 @@ from keyfold.config import ensure_checkpoint_dir
 from keyfold.operators.unify import dead_letters
 from keyfold.plans import changelog, history, prior, routing, state, wire
 from keyfold.sources.feeds import read_feeds, read_wire_records
-from keyfold.streaming.jobs import upsert_by_id
+from keyfold.streaming.jobs import latest_version, upsert_by_id
 
 
 def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def new_version(path: str) -> str:
+    """A new version folder under a table path (milliseconds since the epoch)."""
+    return os.path.join(path, f"version={int(time.time() * 1000):015d}")
 
 
-def write_two_way(df: DataFrame, path: str, flag: str) -> None:
-    """Write rows into ``<path>/<flag>=true`` and ``<path>/<flag>=false`` in one pass."""
-    df.write.mode("overwrite").partitionBy(flag).parquet(path)
+def replace_table(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the table's new current version; returns its folder."""
+    out = new_version(path)
+    df.write.mode("errorifexists").parquet(out)
+    return out
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest committed version of a table written by ``replace_table``."""
+    latest = latest_version(spark, path)
+    if latest is None:
+        raise FileNotFoundError(f"no committed version under {path}")
+    return spark.read.parquet(latest)
+
+
+def write_two_way(df: DataFrame, path: str, flag: str) -> str:
+    """Write a new version with rows in ``<flag>=true`` and ``<flag>=false`` folders, in one pass."""
+    out = new_version(path)
+    df.write.mode("errorifexists").partitionBy(flag).parquet(out)
+    return out
 
 
 def run_reconcile(spark: SparkSession, data_dir: str, out_dir: str, policy: str = "strict") -> None:
@@ -77,11 +98,13 @@ def run_bucketed_updates(
     hot entity does not funnel through one task.
     """
     rows = routing.bucket_updates_by_id(spark, data_dir, buckets)
+    # A new folder each time: replacing the table's definition leaves the
+    # files of earlier versions where they are.
     (
         rows.write.mode("overwrite")
         .bucketBy(buckets, "data_id")
         .sortBy("seq")
-        .option("path", path)
+        .option("path", new_version(path))
         .saveAsTable(table)
     )
 

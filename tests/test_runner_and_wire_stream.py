@@ -11,7 +11,9 @@ from tests.conftest import data_dir, spark_rows
 def test_runner_writes_the_snapshot(spark):
     out = tempfile.mkdtemp(prefix="keyfold-runner-")
     assert main(["snapshot", data_dir("odd"), out]) == 0
-    got = spark.read.parquet(os.path.join(out, "snapshot"))
+    from keyfold.sinks import read_table
+
+    got = read_table(spark, os.path.join(out, "snapshot"))
     assert spark_rows(got) == spark_rows(state.snapshot_state(spark, data_dir("odd")))
 
 

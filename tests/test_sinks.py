@@ -15,12 +15,17 @@ def test_outputs_round_trip(spark):
     assert dead.count() == routing.reconcile_dead_letters(spark, folder).count()
 
     sinks.run_split(spark, folder, out)
-    split = spark.read.parquet(os.path.join(out, "split"))
+    split = sinks.read_table(spark, os.path.join(out, "split"))
     assert split.count() == routing.split_valid_invalid(spark, folder).count()
-    assert set(os.listdir(os.path.join(out, "split"))) >= {"ok=true", "ok=false"}
+    assert {str(v).lower() for v in split.select("ok").distinct().toPandas()["ok"]} == {"true", "false"}
 
     sinks.run_expiry(spark, folder, out)
-    kept = spark.read.parquet(os.path.join(out, "state", "expired=false"))
+    sinks.run_expiry(spark, folder, out)
+    versions = [d for d in os.listdir(os.path.join(out, "state")) if d.startswith("version=")]
+    assert len(versions) == 2
+    from keyfold.streaming.jobs import latest_version
+
+    kept = spark.read.parquet(os.path.join(latest_version(spark, os.path.join(out, "state")), "expired=false"))
     assert kept.count() == state.expire_idle_state(spark, folder).where("NOT expired").count()
 
 
