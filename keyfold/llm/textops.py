@@ -120,3 +120,11 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     for i in range(size):
         out = out * np.uint64(_BASE) + found.hashes[first + i]
     return mix(out), first
+
+
+def prefixes(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the first ``size`` bytes, lower-cased, of words that are at least that long."""
+    out = np.full(len(starts), size, np.uint64)
+    for i in range(size):
+        out += _BYTE_CODES[LOWER[data[starts + i]]] * powers(size)[i]
+    return mix(out)
