@@ -68,23 +68,25 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def telling_terms(ids: np.ndarray, marks: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Which term buckets get a weight: those whose share of documents differs between the classes.
+def telling_terms(ids: np.ndarray, marks: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which term buckets get a weight, and which get factors.
 
-    Without this test the many terms of a few documents each would explain the sample by
-    heart.  Terms in a twentieth of all documents stay as well: alone they say nothing, but
-    a pair with them can.
+    A weight needs a share of documents that differs between the classes: without this
+    test the many terms of a few documents each would explain the sample by heart.  Terms in a
+    twentieth of all documents get factors as well: alone they say nothing, but a pair with
+    them can.
     """
     size, n, positive = 1 << BUCKET_BITS, len(labels), labels.sum()
     there = np.bincount(ids, minlength=size)
     both = np.bincount(ids, marks, size)
     expected = there * positive / max(n, 1)
     spread = expected * (1 - positive / max(n, 1)) * (1 - there / max(n, 1)) + 1e-9
-    return (((both - expected) ** 2 / spread > LEAST_CHI_SQUARE) & (there > 2)) | (there > max(n / 20, 2))
+    telling = ((both - expected) ** 2 / spread > LEAST_CHI_SQUARE) & (there > 2)
+    return telling, telling | (there > max(n / 20, 2))
 
 
 def fit(
-    ids: np.ndarray, at: np.ndarray, labels: np.ndarray, share: float, epochs: int = 6, rate: float = 0.1, batch: int = 64
+    ids: np.ndarray, at: np.ndarray, labels: np.ndarray, share: float, epochs: int = 15, rate: float = 0.2, batch: int = 128
 ) -> Machine:
     """Adaptive gradient descent on the log loss.
 
@@ -92,7 +94,9 @@ def fit(
     after training on a sample with other shares.
     """
     size, rng = 1 << BUCKET_BITS, np.random.default_rng(7)
-    known = telling_terms(ids, np.repeat(labels, np.diff(at)), labels)
+    telling, known = telling_terms(ids, np.repeat(labels, np.diff(at)), labels)
+    at = np.concatenate(([0], np.cumsum(known[ids])))[at]
+    ids = ids[known[ids]]
     weights, factors = np.zeros(size), rng.normal(0, 0.01, (size, FACTORS)) * known[:, None]
     seen_w, seen_v, seen_b, bias = np.full(size, 1e-6), np.full((size, FACTORS), 1e-6), 1e-6, 0.0
     for _ in range(epochs):
@@ -103,8 +107,6 @@ def fit(
             owner = np.repeat(np.arange(len(rows)), lengths)
             place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths) + np.repeat(at[rows], lengths)
             used = ids[place]
-            some = known[used]
-            owner, used = owner[some], used[some]
             v = factors[used]
             sums = np.stack([np.bincount(owner, v[:, f], len(rows)) for f in range(FACTORS)], axis=1)
             squares = np.bincount(owner, (v**2).sum(axis=1), len(rows))
@@ -113,12 +115,12 @@ def fit(
             seen_b += error.sum() ** 2
             bias -= rate * error.sum() / np.sqrt(seen_b)
             terms_used, inverse = np.unique(used, return_inverse=True)
-            slope = np.bincount(inverse, error[owner], len(terms_used)) + 1e-6 * weights[terms_used]
+            slope = np.bincount(inverse, error[owner], len(terms_used)) * telling[terms_used]
             seen_w[terms_used] += slope**2
             weights[terms_used] -= rate * slope / np.sqrt(seen_w[terms_used])
             pull = error[owner, None] * (sums[owner] - v)
             slope = np.stack([np.bincount(inverse, pull[:, f], len(terms_used)) for f in range(FACTORS)], axis=1)
-            slope += 1e-5 * factors[terms_used]
+            slope += 1e-4 * factors[terms_used]
             seen_v[terms_used] += slope**2
             factors[terms_used] -= rate / 10 * slope / np.sqrt(seen_v[terms_used])
     positive = min(max(labels.mean(), 1e-6), 1 - 1e-6)
