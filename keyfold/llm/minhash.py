@@ -27,6 +27,7 @@ from keyfold.sources.feeds import table_path
 BAND_ROWS = 7
 MISSED = 1e-5
 BLOCK_TEXTS = 64
+MARKS = 1 << 20
 SHIFT = np.uint32(0x9E3779B1)
 
 
@@ -171,7 +172,7 @@ def near_duplicates(
     # One document stands for all with the same set.
     chosen = full.groupBy("text_set").agg(F.min("doc_id").alias("doc_id"))
     kept_bands = full.join(chosen, ["text_set", "doc_id"]).select("text_set", F.explode("bands").alias("band"))
-    candidates = star_components(linked_through(kept_bands.distinct(), "text_set", "band"))
+    candidates = star_components(linked_through(kept_bands, "text_set", "band"))
     clusters = persisted(candidates.join(chosen, F.col("node") == F.col("text_set")).select("doc_id", "text_set", "component"), "clusters")
     links = exact_links(rows, clusters, words_per_shingle, share)
     joined = star_components(links)
@@ -193,6 +194,10 @@ def exact_links(rows: DataFrame, clusters: DataFrame, size: int, share: tuple[in
     small group of rows: however large a cluster is, no task needs all of it.
     """
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
+    # Most texts are in no cluster; a fixed number of marks lets the scan drop them before the shuffle.
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    marks = F.broadcast(clusters.select(mark.alias("mark")).distinct())
+    rows = rows.withColumn("mark", mark).join(marks, "mark", "left_semi").drop("mark")
     texts = rows.join(clusters.join(sizes, "component"), "doc_id").select("text", "text_set", "component", "blocks")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

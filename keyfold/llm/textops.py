@@ -31,19 +31,29 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _BASE = 0xD6E8FEB86659FD93
-_powers = np.ones(1, np.uint64)
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_powers: dict[int, np.ndarray] = {}
+
+
+def _powers_of(base: int, n: int) -> np.ndarray:
+    known = _powers.get(base)
+    if known is None or len(known) < n:
+        grown = np.full(max(n, 4096), base, np.uint64)
+        grown[0] = 1
+        known = _powers[base] = np.multiply.accumulate(grown)
+    return known[:n]
 
 
 def powers(n: int) -> np.ndarray:
     """The first n powers of the hash base modulo 2**64."""
-    global _powers
-    if len(_powers) < n:
-        grown = np.full(max(n, 2 * len(_powers), 4096), _BASE, np.uint64)
-        grown[0] = 1
-        _powers = np.multiply.accumulate(grown)
-    return _powers[:n]
+    return _powers_of(_BASE, n)
+
+
+def inverse_powers(n: int) -> np.ndarray:
+    """The first n powers of the base's inverse: they take a substring's hash back to position 0."""
+    return _powers_of(_INVERSE, n)
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +114,7 @@ def words(column: pa.Array) -> Words:
         return Words(np.zeros(0, np.uint64), starts, lengths, np.zeros(len(at), np.int64))
     packed = np.concatenate(([0], np.cumsum(lengths)[:-1]))
     place = np.arange(len(owner)) - packed[owner]
-    codes = _BYTE_CODES[LOWER[data[inside]]]
+    codes = BYTE_CODES[LOWER[data[inside]]]
     codes *= powers(int(lengths.max()))[place]
     return Words(mix(np.add.reduceat(codes, packed)), starts, lengths, np.searchsorted(starts, at))
 
@@ -126,5 +136,5 @@ def prefixes(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """Hash of the first ``size`` bytes, lower-cased, of words that are at least that long."""
     out = np.full(len(starts), size, np.uint64)
     for i in range(size):
-        out += _BYTE_CODES[LOWER[data[starts + i]]] * powers(size)[i]
+        out += BYTE_CODES[LOWER[data[starts + i]]] * powers(size)[i]
     return mix(out)
