@@ -75,22 +75,24 @@ def counted(keys: np.ndarray, counts: np.ndarray | None = None) -> Keys:
     return found, np.bincount(place, counts, len(found)).astype(np.int64)
 
 
-def corpus_totals(blocks: DataFrame, ask: Callable[..., Keys], ranges: int, least: int) -> DataFrame:
-    """Totals over all blocks for the keys of each block.
-
-    ``ask`` gets a block's rows, and its earlier answers if ``blocks`` has them as ``answers``, and
-    returns distinct ascending keys with counts.  The result has a row for each ``block`` with
-    ``answers``: keys whose total is at least ``least``, their totals, and whether the
-    block is the first that has the key (see ``answered``).  It is written to the work folder.
+def corpus_totals(
+    blocks: DataFrame, ask: Callable[..., Keys], ranges: int, least: int, totals_too: bool = False
+) -> DataFrame:
+    """Which keys of each block reach a total of ``least`` over all blocks.
+
+    ``ask`` gets a block's rows, then the values of any further columns of ``blocks``, and
+    returns distinct ascending keys with counts.  The result, written to the work folder, has a row
+    for each ``block`` with ``answers``.  They hold a bit or a number for each key but not the keys
+    themselves, which the block can name again: see ``aligned``.
     """
+    columns = ["block", "body"] + [c for c in blocks.columns if c not in ("block", "body", "bytes")]
     shift = np.uint64(64 - (ranges.bit_length() - 1))
-    columns = ["block", "body"] + ["answers"] * ("answers" in blocks.columns)
 
     def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 block, body, *earlier = [batch.column(k)[i].as_py() for k in range(batch.num_columns)]
-                keys, counts = ask(unpacked(body), *[answered(x) for x in earlier])
+                keys, counts = ask(unpacked(body), *earlier)
                 if not len(keys):
                     continue
                 cuts = np.searchsorted(keys >> shift, np.arange(ranges + 1, dtype=np.uint64))
@@ -109,18 +111,16 @@ def corpus_totals(blocks: DataFrame, ask: Callable[..., Keys], ranges: int, leas
             keys = [np.frombuffer(r[2], np.uint64) for r in held]
             found, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
             total = np.bincount(place, np.concatenate([np.frombuffer(r[3], np.int64) for r in held]), len(found)).astype(np.int64)
-            owner, out, at = np.zeros(len(place), bool), [], 0
+            owner = np.zeros(len(place), bool)
             owner[first] = True
-            for r, own in zip(held, keys):
-                mine = slice(at, at + len(own))
-                at += len(own)
-                sums = total[place[mine]]
-                keep = sums >= least
-                if keep.any():
-                    out.append((r[1], own[keep].tobytes(), sums[keep].tobytes(), owner[mine][keep].tobytes()))
-            columns = list(zip(*out)) or [[], [], [], []]
-            types = [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["block", "keys", "totals", "first"])
+            enough, ends = total[place] >= least, np.cumsum([len(k) for k in keys]).tolist()
+            spans = [slice(a, b) for a, b in zip([0, *ends], ends)]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([r[1] for r in held]), pa.array([r[0] for r in held]), pa.array([len(k) for k in keys])]
+                + [pa.array([np.packbits(x[a]).tobytes() for a in spans], pa.binary()) for x in (enough, owner)]
+                + [pa.array([total[place[a]].tobytes() if totals_too else b"" for a in spans], pa.binary())],
+                ["block", "range", "size", "enough", "first", "totals"],
+            )
 
         for batch in batches:
             for row in zip(*[c.to_pylist() for c in batch.columns]):
@@ -133,20 +133,20 @@ def corpus_totals(blocks: DataFrame, ask: Callable[..., Keys], ranges: int, leas
 
     asked = blocks.select(*columns).mapInArrow(requests, "range long, block long, keys binary, counts binary")
     dealt = asked.repartition("range").sortWithinPartitions("range", "block")
-    found = dealt.mapInArrow(totals, "block long, keys binary, totals binary, first binary")
-    return persisted(found.groupBy("block").agg(F.collect_list(F.struct("keys", "totals", "first")).alias("answers")), "answers")
-
-
-def answered(answers: list[dict] | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's keys in ascending order, their totals, and which of them it is the first to have."""
-    parts = [
-        (np.frombuffer(a["keys"], np.uint64), np.frombuffer(a["totals"], np.int64), np.frombuffer(a["first"], bool))
-        for a in answers or []
+    found = dealt.mapInArrow(totals, "block long, range long, size long, enough binary, first binary, totals binary")
+    answer = F.struct("range", "size", "enough", "first", "totals")
+    return persisted(found.groupBy("block").agg(F.collect_list(answer).alias("answers")), "answers")
+
+
+def aligned(answers: list[dict] | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each key that the block asked for, in ascending order: whether its total is enough, whether this is
+    the first block that has it, and the total (if it was asked for)."""
+    parts = sorted(answers or [], key=lambda a: a["range"])
+    bits = [
+        np.concatenate([np.zeros(0, np.uint8), *[np.unpackbits(np.frombuffer(a[k], np.uint8), count=a["size"]) for a in parts]])
+        for k in ("enough", "first")
     ]
-    parts.sort(key=lambda p: p[0][0])
-    if not parts:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)
-    return tuple(np.concatenate([p[k] for p in parts]) for k in range(3))
+    return bits[0].astype(bool), bits[1].astype(bool), np.frombuffer(b"".join([a["totals"] for a in parts]), np.int64)
 
 
 def among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:

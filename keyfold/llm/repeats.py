@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.config import ship_package
-from keyfold.llm.exchange import Keys, among, corpus_totals, counted, ranges_for, text_blocks, unpacked, answered
+from keyfold.llm.exchange import Keys, aligned, among, corpus_totals, counted, ranges_for, text_blocks, unpacked
 from keyfold.llm.textops import BYTE_CODES, inverse_powers, mix, powers, utf8
 from keyfold.sources.feeds import table_path
 
@@ -83,31 +83,26 @@ class Block:
         return out
 
 
-def _first_names(window: int):
-    def ask(rows: pa.RecordBatch) -> Keys:
-        block = Block(rows.column("text"), window)
-        names = block.names(block.sampled(), window - block.period + 1)
-        return counted(np.concatenate([names, block.whole()[1]]))
+def _first_names(rows: pa.RecordBatch, window: int) -> tuple[Block, Keys]:
+    """A block with the names at its sampled positions and of its whole texts."""
+    block = Block(rows.column("text"), window)
+    names = block.names(block.sampled(), window - block.period + 1)
+    return block, counted(np.concatenate([names, block.whole()[1]]))
 
-    return ask
 
+def _suspects(rows: pa.RecordBatch, answers: list[dict], window: int) -> tuple[Block, np.ndarray, np.ndarray]:
+    """A block, the starts of its windows that may repeat, and the rows of its texts that have a copy.
 
-def _open_rows(block: Block, found: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Texts without a copy, with one text of each group of copies, and all texts with a copy."""
-    keys, _, first = found
-    rows, names = block.whole()
-    copied = among(names, keys)
-    own = np.zeros(len(rows), bool)
-    own[np.unique(names, return_index=True)[1]] = True
-    return rows[~copied | (own & among(names, keys[first]))], rows[copied]
-
-
-def _window_names(window: int):
-    def ask(rows: pa.RecordBatch, found: tuple[np.ndarray, ...]) -> Keys:
-        block = Block(rows.column("text"), window)
-        return counted(block.names(block.suspects(found[0], _open_rows(block, found)[0]), window))
-
-    return ask
+    Of a group of copies only the first text has suspects, for other texts to be compared with.
+    """
+    block, (keys, _) = _first_names(rows, window)
+    enough, first, _ = aligned(answers)
+    texts, names = block.whole()
+    copied = among(names, keys[enough])
+    leading = np.zeros(len(texts), bool)
+    leading[np.unique(names, return_index=True)[1]] = True
+    leading &= among(names, keys[enough & first])
+    return block, block.suspects(keys[enough], texts[~copied | leading]), texts[copied]
 
 
 def repeated_bytes(rows: DataFrame, window: int, cut, schema: str) -> DataFrame:
@@ -119,19 +114,23 @@ def repeated_bytes(rows: DataFrame, window: int, cut, schema: str) -> DataFrame:
     ship_package(rows.sparkSession)
     blocks = text_blocks(rows)
     ranges = ranges_for(blocks)
-    first = corpus_totals(blocks, _first_names(window), ranges, least=2)
-    second = corpus_totals(blocks.join(first, "block"), _window_names(window), ranges, least=2)
+    first = corpus_totals(blocks, lambda part: _first_names(part, window)[1], ranges, least=2)
+
+    def window_names(part: pa.RecordBatch, answers: list[dict]) -> Keys:
+        block, starts, _ = _suspects(part, answers, window)
+        return counted(block.names(starts, window))
+
+    second = corpus_totals(blocks.join(first, "block"), window_names, ranges, least=2)
     both = blocks.join(first, "block", "left").join(second.withColumnRenamed("answers", "windows"), "block", "left")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 body, answers, windows = [batch.column(k)[i].as_py() for k in range(3)]
-                part, found = unpacked(body), answered(answers)
-                block = Block(part.column("text"), window)
-                open_rows, copies = _open_rows(block, found)
-                starts = block.suspects(found[0], open_rows)
-                starts = starts[among(block.names(starts, window), answered(windows)[0])]
+                part = unpacked(body)
+                block, starts, copies = _suspects(part, answers, window)
+                names = block.names(starts, window)
+                starts = starts[among(names, np.unique(names)[aligned(windows)[0]])]
                 yield cut(part, block.removed(starts, copies), block)
 
     return both.select("body", "answers", "windows").mapInArrow(finish, schema)
