@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from keyfold.config import ship_package
 from keyfold.llm.textops import by_bytes, prefixes, utf8, words
@@ -152,15 +153,16 @@ def labelled_terms(docs: DataFrame, labels: DataFrame, rows_per_class: int) -> t
     return ids, at, np.array([r.label for r in found], float), totals.get(1, 0) / max(sum(totals.values()), 1)
 
 
-def score_documents(
+def with_scores(
     docs: DataFrame,
     labels: DataFrame,
+    name: str,
     label_column: str = "toxic",
     id_column: str = "doc_id",
     text_column: str = "text",
     rows_per_class: int = ROWS_PER_CLASS,
 ) -> DataFrame:
-    """``doc_id`` and ``score`` (the probability of label 1) of every row of ``docs``.
+    """``docs`` with the probability of label 1 as the new column ``name``.
 
     Learns from the rows of ``labels`` whose documents are in ``docs``, at most
     ``rows_per_class`` of each class, chosen by a hash of the id.  Labels other than 0 and 1
@@ -175,11 +177,11 @@ def score_documents(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = model.value
-        for batch in by_bytes(batches, "text"):
-            found = sigmoid(machine.margins(*terms(batch.column(1))))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found)], ["doc_id", "score"])
+        for batch in by_bytes(batches, text_column):
+            found = sigmoid(machine.margins(*terms(batch.column(batch.schema.get_field_index(text_column)))))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, name])
 
-    return rows.mapInArrow(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
+    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
 
 
 def remainder(doc_id: str, parts: int):
@@ -191,7 +193,7 @@ def scored_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of all documents; every fifth of the ids is held out from learning."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(remainder("doc_id", 5) != 0)
-    scored = score_documents(docs, labels)
+    scored = with_scores(docs.select("doc_id", "text"), labels, "score")
     return scored.select(
         "doc_id",
         (remainder("doc_id", 5) == 0).alias("held_out"),
