@@ -25,3 +25,10 @@ def without(docs: DataFrame, gone: DataFrame, id_column: str = "doc_id", text_co
     same = Window.partitionBy(id_column, F.xxhash64(text_column)).orderBy(F.lit(0))
     near = near.withColumn("copy_number", F.when(F.col("drop").isNull(), 1).otherwise(F.row_number().over(same)))
     return clear.unionByName(near.where("copy_number = 1").select(docs.columns))
+
+
+def near_ids(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose id may be in ``ids`` (one column): a cheap filter before a join."""
+    mark = lambda c: F.pmod(F.xxhash64(c), F.lit(MARKS))
+    marks = F.broadcast(ids.select(mark(ids.columns[0]).alias("id_mark")).distinct())
+    return docs.join(marks, mark(id_column) == F.col("id_mark"), "left_semi")
