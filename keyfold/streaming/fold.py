@@ -5,8 +5,9 @@ reject ordered windows, so the changelog (one row per update) comes from
 ``applyInPandasWithState``: per entity and micro-batch, the entity's rows are
 sorted by the apply order, copies dropped, and each stored field carried
 forward from the saved state.  The state holds the five fields, whether a
-main update was seen, and the last applied seq, so a copy or replay of an
-already applied seq (in a later micro-batch) changes nothing.
+main update was seen, and the last applied seq of every feed, so a copy or replay of
+an already applied seq (in a later micro-batch) changes nothing.  Feeds are separate
+streams: one that lags behind the others still has all its updates applied.
 
 Gates and defaults are applied afterwards as the same columns batch jobs use.
 State is kept for every entity for ever (no timeout), as the reconciliation
@@ -25,15 +26,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyfold.config import ship_package
-from keyfold.schema import FIELD_DEFAULT, MAIN, STATE_FIELDS
+from keyfold.schema import FEEDS, FIELD_DEFAULT, MAIN, STATE_FIELDS
 
 FOLD_STATE_SCHEMA = T.StructType(
     [
         *[T.StructField(f, T.StringType(), True) for f in STATE_FIELDS],
         T.StructField("has_main", T.BooleanType(), True),
         T.StructField("last_seq", T.LongType(), True),
+        *[T.StructField(f"last_seq_{f.name}", T.LongType(), True) for f in FEEDS],
     ]
 )
+FEED_NAMES = [f.name for f in FEEDS]
 
 
 def _present(v) -> bool:
@@ -50,9 +53,9 @@ def _fold_rows(keys, first_order, feeds, values, saved, skip_applied: bool):
     """
     rows = sorted(range(len(keys)), key=keys.__getitem__)
     if saved is not None:
-        cur, has_main, last = list(saved[:5]), bool(saved[5]), saved[6]
+        cur, has_main, last = list(saved[:5]), bool(saved[5]), dict(zip(FEED_NAMES, saved[7:]))
     else:
-        cur, has_main, last = [FIELD_DEFAULT] * 5, False, None
+        cur, has_main, last = [FIELD_DEFAULT] * 5, False, dict.fromkeys(FEED_NAMES)
     taken, after, before, mains, news = [], [], [], [], []
     previous = object()
     is_new = saved is None
@@ -61,8 +64,10 @@ def _fold_rows(keys, first_order, feeds, values, saved, skip_applied: bool):
         if k == previous:
             continue
         previous = k
-        if skip_applied and last is not None and first_order[i] <= last:
-            continue
+        if skip_applied:
+            if last[feeds[i]] is not None and first_order[i] <= last[feeds[i]]:
+                continue
+            last[feeds[i]] = int(first_order[i])
         before.append(tuple(cur))
         for j, v in enumerate(values[i]):
             if _present(v):
@@ -76,8 +81,8 @@ def _fold_rows(keys, first_order, feeds, values, saved, skip_applied: bool):
         is_new = False
     if not taken:
         return None
-    new_last = int(first_order[taken[-1]]) if skip_applied else None
-    return taken, before, after, mains, news, (*cur, has_main, new_last)
+    newest = max((x for x in last.values() if x is not None), default=None)
+    return taken, before, after, mains, news, (*cur, has_main, newest, *last.values())
 
 
 def _order_keys(pdf: pd.DataFrame, order: Sequence[str]):
@@ -121,8 +126,8 @@ def fold_stream(
     state after the update, plus ``has_main``; with ``with_prev`` also
     ``prev_<field>`` (the state before it) and ``is_new`` (first update ever
     applied to the entity).  ``skip_applied`` drops updates whose first order
-    column is at or below the last applied one (use it when that column is a
-    unique arrival sequence).
+    column is at or below the last applied one of the same feed (use it when that
+    column is a unique arrival sequence).
 
     Moving a column into a Python worker costs per entity and column, so only
     the key, the order columns and two JSON texts travel: the feed with the

@@ -1,0 +1,23 @@
+"""A feed that lags behind the others keeps all its updates."""
+
+from keyfold.streaming.fold import _fold_rows
+
+
+def step(saved, *updates):
+    """Fold (seq, feed, value) updates; satellite a fills the third field, main the first two."""
+    values = [[v, v, None, None, None] if feed == "main" else [None, None, v, None, None] for _, feed, v in updates]
+    seqs = [s for s, _, _ in updates]
+    return _fold_rows(seqs, seqs, [f for _, f, _ in updates], values, saved, True)
+
+
+def test_late_update_of_a_lagging_feed_is_applied():
+    first = step(None, (1, "main", "m1"), (10, "main", "m10"), (2, "a", "old"))
+    late = step(first[-1], (3, "a", "new"))
+    assert late[0] == [0]
+    assert late[2] == [("m10", "m10", "new", "", "")]
+    assert late[-1][6] == 10
+
+
+def test_replay_of_an_applied_update_changes_nothing():
+    first = step(None, (1, "main", "m1"), (5, "a", "x"))
+    assert step(first[-1], (5, "a", "x"), (1, "main", "m1")) is None
