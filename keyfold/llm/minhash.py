@@ -92,7 +92,7 @@ def bands_needed(threshold: float) -> int:
 
 def band_keys(signature: np.ndarray) -> np.ndarray:
     """One key for each band of each signature."""
-    bands = signature.reshape(len(signature), -1, BAND_ROWS).astype(np.uint64)
+    bands = signature.reshape(len(signature), signature.shape[1] // BAND_ROWS, BAND_ROWS).astype(np.uint64)
     key = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2]).copy()
     for i in range(BAND_ROWS):
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, i])

@@ -106,7 +106,7 @@ def test_shards_are_gapless(docs, empty):
 def test_exact_top_k(spark):
     vectors = np.random.default_rng(3).integers(-9, 9, (600, 5)) / 4
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(1000, None), (1001, [1.0, None, 0, 0, 0]), (1002, [float("nan")] * 5), (None, [1.0] * 5)]
+    odd = [(1000, None), (1001, [1.0, None, 0.0, 0.0, 0.0]), (1002, [float("nan")] * 5), (None, [1.0] * 5)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     scores = np.floor(256 * vectors) @ np.floor(256 * vectors[0])
     want = sorted((-int(s), i) for i, s in enumerate(scores) if i)[:5]
