@@ -1,10 +1,14 @@
 """Document probabilities from a subword lattice.
 
 A word's probability sums over all its segmentations into pieces of a public vocabulary, by a
-forward recursion in log space; a word of the training texts is one more piece, weighted
-by its corpus count less an absolute discount, and the discounts' mass goes to the
-subword paths.  So known words get about their share of the corpus, and unknown ones the
-probability of their parts.
+forward recursion in log space.  The vocabulary's own scores are the first weights; passes of
+expectation maximisation over the distinct training words then fit them to the corpus.  A
+word of the training texts is one more piece, weighted by its corpus count less an absolute
+discount, and the discounts' mass goes to the subword paths.  So known words get about their
+share of the corpus, and unknown ones the probability of their parts.
+
+Within a document words repeat more often than over the corpus.  Each word is therefore drawn either from
+the words before it in the document or from the lattice, which counts as ``FRESH`` such words.
 """
 
 from __future__ import annotations
@@ -20,11 +24,18 @@ from pyspark.sql import functions as F
 from keyfold.config import ship_package
 from keyfold.llm.exchange import Keys, aligned, corpus_totals, counted, ranges_for, text_blocks, unpacked
 from keyfold.llm.factorization import remainder
-from keyfold.llm.textops import BYTE_CODES, LOWER, mix, powers, utf8, words
+from keyfold.llm.storage import persisted
+from keyfold.llm.textops import BYTE_CODES, LOWER, Words, mix, powers, utf8, words
 from keyfold.sources.feeds import table_path
 
 LONGEST_PIECE = 12
-ENDING = 0.3
+ENDING = 0.3  # chance that a word ends after a piece, before it is learned
+PASSES = 3
+VOCABULARY_SHARE = 0.01  # what the vocabulary's own scores keep of the learned weights
+BYTE_SHARE = 0.01
+COUNT_UNIT = 1024  # expected counts are added up as whole numbers of this fraction: the same sum in any order
+FRESH = 300.0
+CELLS = 100_000
 END = np.uint64(0x27D4EB2F165667C5)
 SLOT_BITS = 20
 
@@ -32,16 +43,16 @@ SLOT_BITS = 20
 class Pieces:
     """Log probabilities of the vocabulary's pieces, by hash.
 
-    The vocabulary's scores are merge ranks, so a piece weighs the inverse of its rank.  Pieces
+    The vocabulary's scores are merge ranks, so a piece weighs the inverse of its rank at first.  Pieces
     that differ only by case or by the mark of a word's beginning add up.  Every single byte is a
-    piece as well.
+    piece as well.  ``learned`` holds each piece's expected count in the training words and the number of these words.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, learned: tuple[np.ndarray, int] | None = None):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
-        weight = {bytes([b]): 1 / (2 * len(LOWER) * model.get_piece_size()) for b in range(256)}
+        weight: dict[bytes, float] = {}
         for i in range(model.get_piece_size()):
             if model.is_control(i) or model.is_unknown(i) or model.is_byte(i):
                 continue
@@ -49,10 +60,20 @@ class Pieces:
             text = bytes(LOWER[np.frombuffer(text, np.uint8)])
             if 0 < len(text) <= LONGEST_PIECE:
                 weight[text] = weight.get(text, 0) + 1 / (10 + max(-model.get_score(i), 0) % 1e9)
+        single = BYTE_SHARE * sum(weight.values()) / 256
+        for b in range(256):
+            weight[bytes([b])] = weight.get(bytes([b]), 0) + single
         keys = np.array([self.name(t) for t in weight], np.uint64)
         order = np.argsort(keys)
         self.keys = keys[order]
-        self.logs = np.log(np.array(list(weight.values()))[order] / sum(weight.values()) * (1 - ENDING))
+        shares = np.array(list(weight.values()))[order] / sum(weight.values())
+        ending = ENDING
+        if learned is not None and learned[0].sum() > 0:
+            counts, n_words = learned
+            shares = VOCABULARY_SHARE * shares + (1 - VOCABULARY_SHARE) * counts / counts.sum()
+            ending = n_words / (n_words + counts.sum())
+        self.ending = np.log(ending)
+        self.logs = np.log(shares * (1 - ending))
         self.there = np.zeros(1 << SLOT_BITS, bool)
         self.there[self.keys >> np.uint64(64 - SLOT_BITS)] = True
 
@@ -61,14 +82,19 @@ class Pieces:
         total = (BYTE_CODES[np.frombuffer(text, np.uint8)] * powers(len(text))).sum(dtype=np.uint64)
         return mix(np.array([total]))[0]
 
-    def log_probability(self, hashes: np.ndarray) -> np.ndarray:
-        """Minus infinity for what is no piece."""
-        out = np.full(len(hashes), -np.inf)
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are pieces, and the pieces' numbers."""
         near = np.flatnonzero(self.there[hashes >> np.uint64(64 - SLOT_BITS)])
         place = np.minimum(np.searchsorted(self.keys, hashes[near]), len(self.keys) - 1)
         hit = self.keys[place] == hashes[near]
-        out[near[hit]] = self.logs[place[hit]]
-        return out
+        return near[hit], place[hit]
+
+    def ending_at(self, data: np.ndarray, starts: np.ndarray, end: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Pieces that end ``end`` bytes into the words: their size, the words and the pieces' numbers."""
+        partial = np.zeros(len(starts), np.uint64)
+        for size in range(1, min(end, LONGEST_PIECE) + 1):
+            partial = partial * powers(2)[1] + BYTE_CODES[LOWER[data[starts + end - size]]]
+            yield size, *self.find(mix(partial.copy()))
 
     def marginal(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Natural log of each word's probability, summed over all segmentations."""
@@ -80,16 +106,105 @@ class Pieces:
             forward = [np.zeros(len(rows))]
             for end in range(1, longest + 1):
                 live = int(np.searchsorted(-lengths[rows], -end, "right"))
-                total, partial = np.full(len(rows), -np.inf), np.zeros(live, np.uint64)
-                for size in range(1, min(end, LONGEST_PIECE) + 1):
-                    code = BYTE_CODES[LOWER[data[starts[rows[:live]] + end - size]]]
-                    partial = partial * powers(2)[1] + code
-                    step = self.log_probability(mix(partial.copy())) + forward[-size][:live]
-                    total[:live] = np.logaddexp(total[:live], step)
+                total = np.full(len(rows), -np.inf)
+                for size, at, piece in self.ending_at(data, starts[rows[:live]], end):
+                    total[at] = np.logaddexp(total[at], self.logs[piece] + forward[-size][at])
                 done = rows[:live][lengths[rows[:live]] == end]
                 out[done] = total[:live][lengths[rows[:live]] == end]
                 forward = [*forward[-LONGEST_PIECE + 1 :], total]
-        return out + np.log(ENDING)
+        return out + self.ending
+
+    def expected(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """How often each piece is used in the words, over all segmentations by their probability."""
+        counts, row = np.zeros(len(self.keys)), 0
+        order = np.argsort(-lengths, kind="stable")
+        while row < len(order):
+            longest = int(lengths[order[row]])
+            rows = order[row : row + max(1, CELLS // longest)]
+            row += len(rows)
+            forward, edges = [np.zeros(len(rows))], []
+            backward = [np.full(len(rows), -np.inf) for _ in range(longest + 1)]
+            for end in range(1, longest + 1):
+                live = int(np.searchsorted(-lengths[rows], -end, "right"))
+                total = np.full(len(rows), -np.inf)
+                edges.append(list(self.ending_at(data, starts[rows[:live]], end)))
+                for size, at, piece in edges[-1]:
+                    total[at] = np.logaddexp(total[at], self.logs[piece] + forward[end - size][at])
+                forward.append(total)
+                backward[end][lengths[rows] == end] = 0
+            whole = np.array(forward)[lengths[rows], np.arange(len(rows))]
+            for end in range(longest, 0, -1):
+                for size, at, piece in edges[end - 1]:
+                    after = self.logs[piece] + backward[end][at]
+                    share = np.exp(forward[end - size][at] + after - whole[at])
+                    counts += np.bincount(piece, share, len(counts))
+                    backward[end - size][at] = np.logaddexp(backward[end - size][at], after)
+        return counts
+
+
+def _learned_pieces(scored: DataFrame, path: str) -> tuple[np.ndarray, int] | None:
+    """Expected piece counts over the distinct words of the training texts.
+
+    ``scored`` has blocks with their answers.  Each word is taken from the first block that has it and written once;
+    what comes back to the driver is one number for each piece of the vocabulary.
+    """
+
+    def new_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for body, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                part = unpacked(body)
+                (keys, _), _, example, at = _block_keys(part)
+                found, data = words(part.column("text")), utf8(part.column("text"))[0]
+                _, first, count = aligned(own)
+                mine = example[np.delete(first & (count > 0), at)]
+                size = found.lengths[mine]
+                inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+                joined = data[np.repeat(found.starts[mine], size) + inside].tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([joined]), pa.array([size.astype(np.int64).tobytes()])], ["letters", "sizes"])
+
+    vocabulary = persisted(scored.mapInArrow(new_words, "letters binary, sizes binary"), "training-words")
+    learned = None
+    for _ in range(PASSES):
+
+        def count(batches: Iterator[pa.RecordBatch], learned=learned) -> Iterator[pa.RecordBatch]:
+            pieces = Pieces(path, learned)
+            total, n_words = np.zeros(len(pieces.keys), np.int64), 0
+            for batch in batches:
+                for letters, sizes in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                    size = np.frombuffer(sizes, np.int64)
+                    if len(size):
+                        found = pieces.expected(np.frombuffer(letters, np.uint8), np.cumsum(size) - size, size)
+                        total += np.rint(found * COUNT_UNIT).astype(np.int64)
+                        n_words += len(size)
+            used = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array([*used, -1], pa.int64()), pa.array([*total[used], n_words], pa.int64())], ["piece", "n"])
+
+        rows = vocabulary.mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n")).toPandas().to_numpy()
+        n_words = int(rows[rows[:, 0] < 0, 1].sum())
+        if not n_words:
+            return None
+        rows = rows[rows[:, 0] >= 0]
+        counts = np.zeros(len(Pieces(path).keys))
+        counts[rows[:, 0]] = rows[:, 1] / COUNT_UNIT
+        learned = counts, n_words
+    return learned
+
+
+def _with_repeats(fresh: np.ndarray, place: np.ndarray, found: Words) -> np.ndarray:
+    """Log probability of every word of the documents, given the words before it.
+
+    ``fresh`` has each distinct word's own log probability, ``place`` the distinct word at each position.
+    """
+    docs = found.documents()
+    order = np.lexsort((place, docs))
+    new = np.ones(len(order), bool)
+    new[1:] = (place[order][1:] != place[order][:-1]) | (docs[order][1:] != docs[order][:-1])
+    run = np.flatnonzero(new)
+    earlier = np.empty(len(order))
+    earlier[order] = np.arange(len(order)) - np.repeat(run, np.diff([*run, len(order)]))
+    before = np.arange(len(order)) - found.at[docs]
+    with np.errstate(divide="ignore"):
+        return np.logaddexp(np.log(earlier), np.log(FRESH) + fresh[place]) - np.log(before + FRESH)
 
 
 def _block_keys(rows: pa.RecordBatch) -> tuple[Keys, np.ndarray, np.ndarray, np.ndarray]:
@@ -128,9 +243,11 @@ def lattice_scores(rows: DataFrame, vocabulary_file: str) -> DataFrame:
     total = answers.select("answers").mapInArrow(sums, "n long, v long, once long, twice long")
     n, v, once, twice = (int(x or 0) for x in total.agg(*[F.sum(c) for c in total.columns]).first())
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
+    scored = blocks.join(answers, "block").select("body", "answers")
+    learned = _learned_pieces(scored, vocabulary_file)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(vocabulary_file)
+        pieces = Pieces(vocabulary_file, learned)
         for batch in batches:
             for body, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 part = unpacked(body)
@@ -138,14 +255,18 @@ def lattice_scores(rows: DataFrame, vocabulary_file: str) -> DataFrame:
                 found, data = words(part.column("text")), utf8(part.column("text"))[0]
                 count = aligned(own)[2]
                 parts = pieces.marginal(data, found.starts[example], found.lengths[example])
-                parts = np.insert(parts, at, np.log(ENDING))
+                parts = np.insert(parts, at, pieces.ending)
                 spread = discount * v / max(n, 1) if n else 1.0
                 known = np.maximum(count - discount, 0) / max(n, 1)
                 with np.errstate(divide="ignore"):
-                    model = np.logaddexp(np.log(known), np.log(max(spread, 1e-12)) + parts) / np.log(10)
+                    model = np.logaddexp(np.log(known), np.log(max(spread, 1e-12)) + parts)
+                # The end mark comes once; its chance does not depend on the words before it.
+                others = np.log(-np.expm1(np.minimum(model[at], -1e-12)))
+                in_text = (_with_repeats(model - others, place, found) + others) / np.log(10)
                 base = np.log10((count + 1) / (n + v + 1))
                 docs, size = found.documents(), part.num_rows
-                totals = [np.bincount(docs, x[place], size) + x[at] for x in (count > 0, base, model)]
+                totals = [np.bincount(docs, x[place], size) + x[at] for x in (count > 0, base)]
+                totals.append(np.bincount(docs, in_text, size) + model[at] / np.log(10))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("learn"), pa.array(np.diff(found.at) + 1), pa.array(totals[0].astype(np.int64))]
                     + [pa.array(np.full(size, n)), pa.array(totals[1]), pa.array(totals[2])],
@@ -154,7 +275,7 @@ def lattice_scores(rows: DataFrame, vocabulary_file: str) -> DataFrame:
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.join(answers, "block").select("body", "answers").mapInArrow(score, schema)
+    return scored.mapInArrow(score, schema)
 
 
 def document_likelihood(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
