@@ -4,7 +4,7 @@
     python -m keyfold merge /data/tables /out/snapshot_table
 
 Jobs: reconcile, reconcile_main_present, resume, snapshot, merge, split,
-expiry, history, encode, wire_decode.
+expiry, history, encode, wire_decode, wire_reconcile, corrections, scores.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ RUNNERS = {
     "history": sinks.run_history,
     "encode": sinks.run_encode,
     "wire_decode": sinks.run_wire_decode,
+    "wire_reconcile": sinks.run_wire_reconcile,
+    "corrections": sinks.run_corrections,
+    "scores": sinks.run_scores,
 }
 
 

@@ -62,3 +62,8 @@ def gate_strict(feed: Column | str, main_info1: Column | str, main_info2: Column
 def gate_main_present(main_info1: Column | str) -> Column:
     """Main-present emission: any update after which the first main field is not exactly ""."""
     return ~is_empty(main_info1)
+
+
+def entity_norm(col: str) -> Column:
+    """An id without surrounding characters up to U+0020, in upper case."""
+    return F.upper(F.trim(F.col(col), F.lit("".join(map(chr, range(0x21))))))

@@ -1,11 +1,9 @@
-"""Exact order statistics without gathering a whole column in one task.
-
-``exact_rank_value`` returns the value of a given rank (0-based, ascending)
-among the rows of a numeric column.  It brackets the rank with Spark's
-approximate quantiles, counts the rows below the bracket with a distributed
-aggregate, and collects only the rows inside the bracket, whose number is
-bounded by the requested width.  If the bracket misses (the quantile error
-bound makes that unlikely) it widens a few times, never past a bounded slice.
+"""Exact order statistics without gathering a column in one task or on the driver.
+
+The value of a given rank is found by counting: each pass groups the values by their
+leading bits, at most about a thousand groups, and keeps the group that holds the rank.  Ten
+bits are settled per pass, so a 64-bit column takes seven passes at most, however skewed
+or widely spaced its values are.
 """
 
 from __future__ import annotations
@@ -15,47 +13,37 @@ from pyspark.sql import functions as F
 
 from keyfold.config import ensure_checkpoint_dir
 
-# Rows the bracket may hold; the collected slice stays below this.
-BRACKET_ROWS = 50_000
-
+GROUP_BITS = 10
 
-def exact_rank_value(df: DataFrame, column: str, rank: int, total: int):
-    """Value at 0-based ``rank`` in ascending order of ``column`` (nulls excluded).
 
-    ``total`` is the number of non-null values.
-    """
-    if total <= 0 or not 0 <= rank < total:
+def value_of_rank(df: DataFrame, column: str, rank: int) -> int | None:
+    """The value at 0-based ``rank`` in ascending order of an integer column, nulls left out; null past the end."""
+    inside = df.select(F.col(column).cast("long").alias("v")).where(F.col("v").isNotNull())
+    low, high = inside.agg(F.min("v"), F.max("v")).first()
+    if low is None:
         return None
-    values = df.where(F.col(column).isNotNull()).select(column)
-    if total <= BRACKET_ROWS:
-        rows = values.orderBy(column).collect()
-        return rows[rank][0]
-    eps = BRACKET_ROWS / (8.0 * total)
-    while True:
-        p = (rank + 0.5) / total
-        lo_p, hi_p = max(0.0, p - 2 * eps), min(1.0, p + 2 * eps)
-        lo, hi = values.approxQuantile(column, [lo_p, hi_p], eps)
-        below = values.where(F.col(column) < lo).count()
-        inside = values.where((F.col(column) >= lo) & (F.col(column) <= hi))
-        n_inside = inside.count()
-        if below <= rank < below + n_inside and n_inside <= 4 * BRACKET_ROWS:
-            rows = inside.orderBy(column).collect()
-            return rows[rank - below][0]
-        eps *= 2
-        if eps * total > 16 * BRACKET_ROWS:
-            raise RuntimeError(f"could not bracket rank {rank} of {column}")
-
-
-def lower_median(df: DataFrame, column: str):
-    """The lower median of the non-null values of ``column``.
-
-    The selection reads the values several times; they are materialised once
-    in the checkpoint folder so that whatever produced them (a de-duplicating
+    found, bits = low, (high - low).bit_length()
+    while bits > 0:
+        bits = max(0, bits - GROUP_BITS)
+        group = F.shiftright("v", bits)
+        for found, n in sorted(inside.groupBy(group).count().collect()):
+            if rank < n:
+                break
+            rank -= n
+        else:
+            return None
+        inside = inside.where(group == F.lit(found))
+    return found
+
+
+def lower_median(df: DataFrame, column: str) -> int | None:
+    """The lower median of the non-null values of an integer column.
+
+    The selection reads the values several times; they are written once
+    to the checkpoint folder so that whatever produced them (a de-duplicating
     shuffle, say) runs once.
     """
     ensure_checkpoint_dir(df.sparkSession)
     df = df.select(column).where(F.col(column).isNotNull()).checkpoint(eager=True)
     total = df.count()
-    if total == 0:
-        return None
-    return exact_rank_value(df, column, (total - 1) // 2, total)
+    return value_of_rank(df, column, (total - 1) // 2) if total else None

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.operators.sketches import membership
 from keyfold.plans.changelog import time_to_main
 from keyfold.plans.profile import distinct_updates, updates_per_id, utc_day
 from keyfold.sources.feeds import read_feeds, read_prior_state
@@ -90,8 +89,13 @@ def heavy_hitter_ids(spark: SparkSession, data_dir: str, share: float = HEAVY_SH
 
 
 def approx_known_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each update tagged by whether its entity is in the saved snapshot, with a
-    Bloom filter of the snapshot's ids (exact join when the filter would be too large)."""
+    """Each update tagged by whether its entity is in the saved snapshot.
+
+    Only a 64-bit hash of each saved id is joined, so an unknown id passes as known about once in
+    2**64 / (saved ids) times, and a known one is never missed.
+    """
     rows = distinct_updates(spark, data_dir, "data_id").where(F.col("data_id").isNotNull()).select("seq", "data_id")
-    prior = read_prior_state(spark, data_dir).select("data_id")
-    return membership(rows, "data_id", prior, "data_id", "known")
+    saved = read_prior_state(spark, data_dir).where(F.col("data_id").isNotNull())
+    saved = saved.select(F.xxhash64("data_id").alias("saved")).distinct()
+    found = rows.join(saved, F.xxhash64("data_id") == F.col("saved"), "left")
+    return found.select("seq", "data_id", F.col("saved").isNotNull().alias("known"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyfold.functions.text import text_class
+from keyfold.functions.text import entity_norm, text_class
 from keyfold.operators.scan import ordered_scan, plan_scan, with_chunks
 from keyfold.operators.unify import dedupe_seq, feed_error
 from keyfold.schema import FEEDS
@@ -149,9 +149,7 @@ def out_of_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def id_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that differ only by letter case or surrounding spaces and control characters."""
     rows = distinct_updates(spark, data_dir, "data_id").where(F.col("data_id").isNotNull())
-    trim_chars = "".join(chr(i) for i in range(0x21))
-    norm = F.upper(F.trim(F.col("data_id"), F.lit(trim_chars)))
-    g = rows.groupBy(norm.alias("norm")).agg(
+    g = rows.groupBy(entity_norm("data_id").alias("norm")).agg(
         F.countDistinct("data_id").alias("variants"), F.count(F.lit(1)).alias("updates")
     )
     return g.where(F.col("variants") >= 2)

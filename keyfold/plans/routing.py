@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.config import work_dir
 from keyfold.operators import unify as U
 from keyfold.sources.feeds import read_feeds
 
@@ -38,10 +41,23 @@ def bucket_of(col: str, buckets: int) -> F.Column:
     return F.expr(f"pmod(hash({col}), {int(buckets)})").cast("int")
 
 
+def write_buckets(updates: DataFrame, table: str, path: str, buckets: int = BUCKETS) -> DataFrame:
+    """Write updates with all their columns as a table bucketed by data_id, and return it.
+
+    Tasks take ranges of bucket and seq: the files of a bucket follow each other in seq order, and a hot
+    bucket is spread over several tasks.
+    """
+    rows = updates.where(F.col("data_id").isNotNull()).withColumn("bucket", bucket_of("data_id", buckets))
+    rows = rows.repartitionByRange("bucket", "seq")
+    rows.write.mode("overwrite").bucketBy(buckets, "data_id").sortBy("seq").option("path", path).saveAsTable(table)
+    return updates.sparkSession.table(table)
+
+
 def bucket_updates_by_id(spark: SparkSession, data_dir: str, buckets: int = BUCKETS) -> DataFrame:
-    """Updates with an entity id, each with the bucket that holds all of its entity's updates."""
-    rows = unified_updates(spark, data_dir).where(F.col("data_id").isNotNull())
-    return rows.select("seq", "data_id", "feed", bucket_of("data_id", buckets).alias("bucket"))
+    """Updates with an entity id, written so that each entity's updates sit in one bucket, and read back."""
+    table = f"keyfold_updates_{uuid.uuid4().hex[:12]}"
+    written = write_buckets(unified_updates(spark, data_dir), table, work_dir(spark, "update-buckets"), buckets)
+    return written.select("seq", "data_id", "feed", "bucket")
 
 
 # Reference SQL (DuckDB) for the routing jobs.

@@ -1,13 +1,12 @@
 """Reconciliation within sliding windows of event time.
 
-Each entity's valid updates are grouped into two-hour windows of event time
-that slide by one hour (Spark's ``window`` with a slide), and each window
-holds the latest-arrived value of every part among the updates that fall in
-it.  There is no grace period: once an entity has seen an update at or past a
-window's end, a later-arriving update that falls in that window is not added
-to it.  The entity's stream time (largest event time of its earlier arrivals)
-comes from the skew-bounded ordered scan; the windows are a grouped
-aggregate, combined map-side.
+Every update closes a window that reaches two hours back from its event time.  The window's record
+holds the newest value of each part in it and is published once it has main data.  There
+is no grace period: an update that arrives when its entity has already seen an event time more than two hours
+later is dropped, as every window that it belongs to has closed.
+
+Values are carried forward in event-time order with the time they are from, so each row costs
+the same however many updates a window holds.
 """
 
 from __future__ import annotations
@@ -15,46 +14,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.operators.fold import gate_open
-from keyfold.operators.scan import ordered_scan, plan_scan, with_chunks
+from keyfold.operators.fold import main_present_gate
+from keyfold.operators.scan import CHUNK, ordered_scan, plan_scan, with_chunks
 from keyfold.plans.inputs import load_valid
-from keyfold.schema import FEEDS, FIELD_DEFAULT, STATE_FIELDS
+from keyfold.schema import FIELD_DEFAULT, STATE_FIELDS
 
 WINDOW = "2 hours"
-SLIDE = "1 hour"
 
 
-def reconcile_windows(valid: DataFrame, window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
-    """Per entity and sliding window of event time: the combined record of its updates."""
+def reconcile_windows(valid: DataFrame, window: str = WINDOW) -> DataFrame:
+    """The combined record of the window that each valid update closes."""
+    length = F.expr(f"INTERVAL {window}")
     plan = plan_scan(valid, "data_id", "seq")
-    scanned = ordered_scan(
+    arrived = ordered_scan(
         with_chunks(valid, plan),
         plan,
-        max_before={"_stream_time": F.col("ts")},
+        max_before={"_newest": F.col("ts")},
         local={"_copy": lambda w: F.coalesce(F.lag("seq").over(w) == F.col("seq"), F.lit(False))},
-    ).where(~F.col("_copy"))
-    rows = scanned.select("*", F.window("ts", window, slide).alias("w"))
-    on_time = rows.where(F.col("_stream_time").isNull() | (F.col("_stream_time") < F.col("w.end")))
-    aggs = []
-    for f in FEEDS:
-        pick = F.when(F.col("feed") == F.lit(f.name), F.col("seq"))
-        for t in f.targets:
-            aggs.append(F.max_by(F.col(t), pick).alias(t))
-    g = on_time.groupBy("data_id", "w").agg(
-        *aggs, F.count(F.lit(1)).alias("updates"), F.max("seq").alias("last_seq")
     )
-    return g.select(
+    on_time = F.col("_newest").isNull() | (F.col("_newest") <= F.col("ts") + length)
+    kept = arrived.where(~F.col("_copy") & on_time).drop("_copy", "_newest", CHUNK)
+    by_time = plan_scan(valid, "data_id", ("ts", "seq"))
+    parts = {f"_{t}": F.when(F.col(t).isNotNull(), F.struct("ts", F.col(t).alias("value"))) for t in STATE_FIELDS}
+    scanned = ordered_scan(with_chunks(kept, by_time), by_time, last_upto=parts)
+    start = F.col("ts") - length
+    inside = [F.when(F.col(f"_{t}.ts") >= start, F.col(f"_{t}.value")) for t in STATE_FIELDS]
+    found = scanned.select(
+        "seq",
         "data_id",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        *[F.coalesce(F.col(t), F.lit(FIELD_DEFAULT)).alias(t) for t in STATE_FIELDS],
-        "updates",
-        "last_seq",
-        gate_open().alias("gate_open"),
+        "feed",
+        start.alias("window_start"),
+        F.col("ts").alias("window_end"),
+        *[F.coalesce(v, F.lit(FIELD_DEFAULT)).alias(t) for v, t in zip(inside, STATE_FIELDS)],
     )
+    return found.where(main_present_gate())
 
 
 def sliding_window_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combined records per entity within two-hour event-time windows sliding by one
-    hour, with no grace for updates that arrive after a window has closed."""
+    """Combined records per entity over the two hours up to each update, with no grace for late ones."""
     return reconcile_windows(load_valid(spark, data_dir))

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.config import ensure_checkpoint_dir
 from keyfold.operators.unify import dead_letters
-from keyfold.plans import changelog, history, prior, routing, state, wire
+from keyfold.plans import changelog, corrections, history, prior, routing, state, wire
 from keyfold.sources.feeds import read_feeds, read_wire_records
-from keyfold.streaming.jobs import latest_version, upsert_by_id
+from keyfold.streaming.tables import latest_version, upsert_by_id
 
 
 def append_table(df: DataFrame, path: str) -> None:
@@ -92,21 +92,28 @@ def run_history(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 def run_bucketed_updates(
     spark: SparkSession, data_dir: str, table: str, path: str, buckets: int = routing.BUCKETS
 ) -> None:
-    """Write valid updates as a table bucketed by data_id and sorted by seq in each bucket.
+    """Write all updates with an id as a table bucketed by data_id, in seq order within each bucket.
 
-    Each task writes its rows to the bucket files directly (no shuffle), so a
-    hot entity does not funnel through one task.
+    A new folder each time: replacing the table's definition leaves the files of earlier versions where they are.
     """
-    rows = routing.bucket_updates_by_id(spark, data_dir, buckets)
-    # A new folder each time: replacing the table's definition leaves the
-    # files of earlier versions where they are.
-    (
-        rows.write.mode("overwrite")
-        .bucketBy(buckets, "data_id")
-        .sortBy("seq")
-        .option("path", new_version(path))
-        .saveAsTable(table)
-    )
+    routing.write_buckets(routing.unified_updates(spark, data_dir), table, new_version(path), buckets)
+
+
+def run_wire_reconcile(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Append the strict changelog of the raw topic records, and the records that do not decode."""
+    append_table(wire.wire_reconcile_strict(spark, data_dir), os.path.join(out_dir, "changelog"))
+    append_table(wire.wire_dead_letters(spark, data_dir), os.path.join(out_dir, "dead_letters"))
+
+
+def run_corrections(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Replace the tables of rebuilt stale records and of merged split entities."""
+    replace_table(corrections.repair_stale_records(spark, data_dir), os.path.join(out_dir, "repaired"))
+    replace_table(corrections.merge_split_entities(spark, data_dir), os.path.join(out_dir, "merged"))
+
+
+def run_scores(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Typed scores and failures as two outputs: ``ok=true`` and ``ok=false``."""
+    write_two_way(corrections.typed_scores(spark, data_dir), os.path.join(out_dir, "scores"), "ok")
 
 
 def run_encode(spark: SparkSession, data_dir: str, out_dir: str) -> None:

@@ -11,7 +11,7 @@ from keyfold.operators.fold import strict_gate
 from keyfold.plans.wire import WIRE_ORDER, dead_letter_rows, decoded_rows, decode, wire_updates
 from keyfold.schema import STATE_FIELDS
 from keyfold.streaming.fold import fold_stream
-from keyfold.streaming.jobs import AVAILABLE_NOW, file_sink, read_wire_stream
+from keyfold.streaming.jobs import AVAILABLE_NOW, FILES_PER_TRIGGER, file_sink, read_wire_stream
 
 
 def start_wire_decode(
@@ -22,7 +22,7 @@ def start_wire_decode(
     dead_dir: str,
     checkpoint: str,
     trigger: Mapping = AVAILABLE_NOW,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> list[StreamingQuery]:
     """Two queries over the record stream: typed updates, and dead letters (own checkpoints)."""
     decoded = decode(read_wire_stream(spark, source, max_files_per_trigger), registry)
@@ -39,7 +39,7 @@ def start_wire_reconcile(
     out_dir: str,
     checkpoint: str,
     trigger: Mapping = AVAILABLE_NOW,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Decode records as they arrive and append the strict changelog.
 

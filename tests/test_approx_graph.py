@@ -92,16 +92,6 @@ def test_known_ids(spark, folder):
     assert sum(r.known for r in unknown) <= 0.01 * max(1, len(unknown))
 
 
-def test_known_ids_exact_path(spark, monkeypatch):
-    from keyfold.operators import sketches
-
-    monkeypatch.setattr(sketches, "MAX_FILTER_BITS", 64)
-    folder = data_dir("sf0.001")
-    prior = {r[0] for r in duck_rows(folder, "SELECT data_id FROM prior_state")}
-    out = approx.approx_known_ids(spark, folder).collect()
-    assert all(r.known == (r.data_id in prior) for r in out)
-
-
 def union_find_components(pairs, ids):
     parent = {}
 

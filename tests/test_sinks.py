@@ -3,6 +3,9 @@ import tempfile
 
 from keyfold import sinks
 from keyfold.plans import changelog, prior, routing, state
+from keyfold.operators.fold import reconcile
+from keyfold.schema import FEEDS
+from keyfold.streaming.tables import latest_version, read_upserted
 from tests.conftest import data_dir, spark_rows
 
 
@@ -23,8 +26,6 @@ def test_outputs_round_trip(spark):
     sinks.run_expiry(spark, folder, out)
     versions = [d for d in os.listdir(os.path.join(out, "state")) if d.startswith("version=")]
     assert len(versions) == 2
-    from keyfold.streaming.jobs import latest_version
-
     kept = spark.read.parquet(os.path.join(latest_version(spark, os.path.join(out, "state")), "expired=false"))
     assert kept.count() == state.expire_idle_state(spark, folder).where("NOT expired").count()
 
@@ -35,7 +36,7 @@ def test_merge_into_table_is_an_upsert(spark):
     want = spark_rows(prior.merge_into_prior_state(spark, folder))
     sinks.run_merge(spark, folder, table)
     sinks.run_merge(spark, folder, table)
-    got = spark.read.parquet(table).select(*prior.merge_into_prior_state(spark, folder).columns)
+    got = read_upserted(spark, table, "last_seq").select(*prior.merge_into_prior_state(spark, folder).columns)
     assert spark_rows(got) == want
 
 
@@ -45,3 +46,5 @@ def test_bucketed_table(spark):
     sinks.run_bucketed_updates(spark, folder, "keyfold_bucketed_updates", path)
     t = spark.table("keyfold_bucketed_updates")
     assert t.count() == routing.bucket_updates_by_id(spark, folder).count()
+    whole = " OR ".join(f"(feed = '{f.name}' AND {' AND '.join(x + ' IS NOT NULL' for x in f.targets)})" for f in FEEDS)
+    assert spark_rows(reconcile(t.where(whole).drop("bucket"))) == spark_rows(changelog.reconcile_strict(spark, folder))
