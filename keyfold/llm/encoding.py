@@ -89,6 +89,11 @@ class WordEncoder:
         old = self.old
         self.young.update([(w, old[w]) for w in words if w in old])
 
+    def forget_rare(self) -> None:
+        """Keep only the words that both generations know: what a worker holds between tasks."""
+        known = self.old or self.young
+        self.young, self.old = {}, {w: c for w, c in self.young.items() if w in known and len(w) <= LONGEST_KEPT}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._encode_whole(texts)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.storage import persisted
-from keyfold.llm.textops import BATCH_BYTES, by_bytes, utf8
+from keyfold.llm.textops import BATCH_BYTES, by_bytes, release_memory, utf8
 
 LEAST_RANGES = 512
 RANGE_TEXT_BYTES = 8 << 20
@@ -103,6 +103,7 @@ def corpus_totals(
                     + [pa.array([x[a:b].tobytes() for a, b in spans], pa.binary()) for x in (keys, counts)],
                     ["range", "block", "keys", "counts"],
                 )
+        release_memory()
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -130,6 +131,8 @@ def corpus_totals(
                 held.append(row)
         if held:
             yield answer()
+            held = []
+        release_memory()
 
     asked = blocks.select(*columns).mapInArrow(requests, "range long, block long, keys binary, counts binary")
     dealt = asked.repartition("range").sortWithinPartitions("range", "block")

@@ -146,11 +146,11 @@ def labelled_terms(docs: DataFrame, labels: DataFrame, rows_per_class: int) -> t
             rows = [ids[a:b].tobytes() for a, b in zip(at[:-1], at[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["label", "terms"])
 
-    found = chosen.mapInArrow(count, "label int, terms binary").collect()
-    parts = [np.frombuffer(r.terms, np.int32) for r in found]
+    found = chosen.mapInArrow(count, "label int, terms binary").toArrow()
+    parts = [np.frombuffer(t, np.int32) for t in found.column("terms").to_pylist()]
     at = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int64)
     ids = np.concatenate([np.zeros(0, np.int32), *parts])
-    return ids, at, np.array([r.label for r in found], float), totals.get(1, 0) / max(sum(totals.values()), 1)
+    return ids, at, found.column("label").to_numpy().astype(float), totals.get(1, 0) / max(sum(totals.values()), 1)
 
 
 def with_scores(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from keyfold.config import ship_package
 from keyfold.llm.storage import persisted
-from keyfold.llm.textops import by_bytes, mix, shingles, words
+from keyfold.llm.textops import by_bytes, mix, release_memory, shingles, words
 from keyfold.operators.graph import linked_through, star_components
 from keyfold.sources.feeds import table_path
 
@@ -234,6 +234,8 @@ def exact_links(rows: DataFrame, clusters: DataFrame, size: int, share: tuple[in
                 held[i] = s
         if len(held) > 1:
             yield found()
+        held = {}
+        release_memory()
 
     return dealt.mapInArrow(link, "left long, right long")
 

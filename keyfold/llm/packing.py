@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from keyfold.config import ship_package
 from keyfold.llm.encoding import encoder
-from keyfold.llm.textops import by_bytes
+from keyfold.llm.textops import by_bytes, release_memory
 from keyfold.sources.feeds import table_path
 
 MAX_TOKENS = 4096
@@ -56,10 +56,10 @@ def pack_documents(
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_file).encode
+        tokenizer = encoder(tokenizer_file)
         for batch in by_bytes(batches, "text", 1 << 20):
             owner, start, length, total, ids = [], [], [], [], []
-            for row, coded in enumerate(encode([t or "" for t in batch.column(1).to_pylist()])):
+            for row, coded in enumerate(tokenizer.encode([t or "" for t in batch.column(1).to_pylist()])):
                 coded += end
                 n, at = len(coded) // 4, 0
                 for size in binary_parts(n, max_tokens):
@@ -74,6 +74,8 @@ def pack_documents(
                 + [pa.array(length, pa.int64()), pa.array(total, pa.int64()), pa.array(ids, pa.binary())],
                 ["doc_id", "start", "length", "doc_tokens", "ids"],
             )
+        tokenizer.forget_rare()
+        release_memory()
 
     packed = rows.mapInArrow(pack, f"doc_id {id_type}, start long, length long, doc_tokens long, ids binary")
     return packed.withColumn("sequence_id", F.monotonically_increasing_id())

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from keyfold.config import ship_package
 from keyfold.llm.exchange import Keys, aligned, among, corpus_totals, counted, ranges_for, text_blocks, unpacked
-from keyfold.llm.textops import BYTE_CODES, inverse_powers, mix, powers, utf8
+from keyfold.llm.textops import BYTE_CODES, inverse_powers, mix, powers, release_memory, utf8
 from keyfold.sources.feeds import table_path
 
 WINDOW_BYTES = 400
@@ -40,7 +40,9 @@ class Block:
         self.data, self.at = utf8(texts)
         self.window = window
         self.sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(BYTE_CODES[self.data] * powers(len(self.data)), out=self.sums[1:])
+        codes = BYTE_CODES[self.data]
+        codes *= powers(len(codes))
+        np.cumsum(codes, out=self.sums[1:])
         self.period, self.cover = difference_cover()
 
     def names(self, start: np.ndarray, length: int | np.ndarray) -> np.ndarray:
@@ -132,6 +134,7 @@ def repeated_bytes(rows: DataFrame, window: int, cut, schema: str) -> DataFrame:
                 names = block.names(starts, window)
                 starts = starts[among(names, np.unique(names)[aligned(windows)[0]])]
                 yield cut(part, block.removed(starts, copies), block)
+        release_memory()
 
     return both.select("body", "answers", "windows").mapInArrow(finish, schema)
 
