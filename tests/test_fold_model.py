@@ -26,14 +26,12 @@ def C(x):
     return ("c", (x,))
 
 
-def as_updates(steps, data_id="corr1", start=1):
+def as_updates(steps, data_id="E1", start=1):
     return [(start + i, f, data_id, v) for i, (f, v) in enumerate(steps)]
 
 
 SCENARIOS = {
-    "satellites only": ([A("satA"), B("satB"), C("satC")], [], []),
-    "satellites then main": ([A("satA"), B("satB"), C("satC"), M("m1", "m2")], [4], [4]),
-    "main then satellites": ([M("m1", "m2"), A("satA"), B("satB"), C("satC")], [1, 2, 3, 4], [1, 2, 3, 4]),
+    "main completed in two steps": ([A("Rue 1"), M("Ada", ""), B("{}"), M("Ada", "Paris"), C("7")], [2, 4, 5], [2, 3, 4, 5]),
     "empty second main field": ([M("m1", ""), A("a")], [1], [1, 2]),
     "empty first main field": ([M("", "m2"), A("a")], [1], []),
     "last write wins": ([A("a1"), A("a2"), M("m1", "m2")], [3], [3]),
@@ -57,16 +55,16 @@ def test_scenarios(spark, name):
     assert got_mp == main_present_seqs
 
 
-def test_main_then_satellites_rows(spark):
-    ups = as_updates([M("m1", "m2"), A("satA"), B("satB"), C("satC")])
-    rows = reconcile(unify_valid(feeds_from_updates(spark, ups)), "strict").orderBy("seq").collect()
-    got = [(r.data_id, r.main_info1, r.main_info2, r.satellite_info1, r.satellite_info2, r.satellite_info3) for r in rows]
-    assert got == [
-        ("corr1", "m1", "m2", "", "", ""),
-        ("corr1", "m1", "m2", "satA", "", ""),
-        ("corr1", "m1", "m2", "satA", "satB", ""),
-        ("corr1", "m1", "m2", "satA", "satB", "satC"),
-    ]
+def test_held_parts_appear_with_the_next_published_row(spark):
+    steps = [C("9.5"), M("Ada", "Paris"), B("{}"), M("Eve", ""), A("Rue 1"), M("Eve", "Rome")]
+    rows = reconcile(unify_valid(feeds_from_updates(spark, as_updates(steps, "E7"))), "strict").collect()
+    got = {r.seq: tuple(r[f] for f in model.FIELDS) for r in rows}
+    assert got == {
+        2: ("Ada", "Paris", "", "", "9.5"),
+        3: ("Ada", "Paris", "", "{}", "9.5"),
+        4: ("Eve", "", "", "{}", "9.5"),
+        6: ("Eve", "Rome", "Rue 1", "{}", "9.5"),
+    }
 
 
 def test_rekeyed_by_payload_id_not_transport_key(spark):
