@@ -20,6 +20,8 @@ from keyfold.llm.repeats import cut_repeats
 from keyfold.llm.storage import persisted
 from keyfold.sources.feeds import table_path
 
+PASSAGE_WORDS = 51
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below 0.5 for toxicity."""
@@ -36,8 +38,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without strings of 400 bytes that occur more than once; a text of which no word is left goes."""
-    cut = cut_repeats(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    """Texts without passages of over 50 words that occur more than once; a text of which no word is left goes.
+
+    Repeated strings of 400 bytes go too: in a script without spaces a passage has few words.
+    """
+    cut = cut_repeats(docs, passage=PASSAGE_WORDS).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(docs.columns)

@@ -6,6 +6,9 @@ So two equal windows always hold equal names at sampled positions, and windows
 around names that occur once cannot repeat.  The remaining suffixes, those next to a
 repeated name, are then named by their whole window.  Equal names meet in one
 place of the sorted order, and neighbours there are the repeats.
+
+The same search also runs over words in place of bytes: a passage of so many words repeats
+whatever its length in bytes, its case and the space between its words.
 """
 
 from __future__ import annotations
@@ -20,11 +23,12 @@ from pyspark.sql import functions as F
 
 from keyfold.config import ship_package
 from keyfold.llm.exchange import Keys, aligned, among, corpus_totals, counted, ranges_for, text_blocks, unpacked
-from keyfold.llm.textops import BYTE_CODES, inverse_powers, mix, powers, release_memory, utf8
+from keyfold.llm.textops import BYTE_CODES, inverse_powers, mix, powers, release_memory, utf8, words
 from keyfold.sources.feeds import table_path
 
 WINDOW_BYTES = 400
 COVER_STEP = 2
+WORD_COVER_STEP = 0  # a period of 13, well below the words of a passage
 
 
 def difference_cover(r: int = COVER_STEP) -> tuple[int, np.ndarray]:
@@ -38,16 +42,19 @@ class Block:
 
     def __init__(self, texts: pa.Array, window: int):
         self.data, self.at = utf8(texts)
-        self.window = window
-        self.sums = np.zeros(len(self.data) + 1, np.uint64)
-        codes = BYTE_CODES[self.data]
-        codes *= powers(len(codes))
+        self.prepare(BYTE_CODES[self.data], window, COVER_STEP)
+
+    def prepare(self, codes: np.ndarray, window: int, step: int) -> None:
+        """Sum up the codes of the texts' symbols; a window is a number of symbols."""
+        self.size, self.window = len(codes), window
+        self.sums = np.zeros(self.size + 1, np.uint64)
+        codes *= powers(self.size)
         np.cumsum(codes, out=self.sums[1:])
-        self.period, self.cover = difference_cover()
+        self.period, self.cover = difference_cover(step)
 
     def names(self, start: np.ndarray, length: int | np.ndarray) -> np.ndarray:
         """Equal for equal substrings of one length, different otherwise."""
-        found = (self.sums[start + length] - self.sums[start]) * inverse_powers(len(self.data) + 1)[start]
+        found = (self.sums[start + length] - self.sums[start]) * inverse_powers(self.size + 1)[start]
         return mix(found ^ (np.asarray(length, np.uint64) << np.uint64(1)))
 
     def whole(self) -> tuple[np.ndarray, np.ndarray]:
@@ -57,26 +64,26 @@ class Block:
 
     def sampled(self) -> np.ndarray:
         """Positions of the cover whose name fits into their text."""
-        there = (np.arange(0, len(self.data), self.period)[:, None] + self.cover[None, :]).ravel()
-        there = there[there < len(self.data)]
+        there = (np.arange(0, self.size, self.period)[:, None] + self.cover[None, :]).ravel()
+        there = there[there < self.size]
         ends = np.repeat(self.at[1:], np.diff(self.at)) if len(there) else self.at
         return there[there + self.window - self.period + 1 <= ends[there]]
 
     def suspects(self, repeated: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Starts of windows, in the texts ``rows``, that hold a sampled position with a repeated name."""
-        near = np.zeros(len(self.data) + 1, np.int32)
+        near = np.zeros(self.size + 1, np.int32)
         there = self.sampled()
         there = there[among(self.names(there, self.window - self.period + 1), repeated)]
         np.add.at(near, np.maximum(there - self.period + 1, 0), 1)
         np.add.at(near, there + 1, -1)
-        possible = np.zeros(len(self.data), bool)
+        possible = np.zeros(self.size, bool)
         for a, b in zip(self.at[rows].tolist(), self.at[rows + 1].tolist()):
             possible[a : b - self.window + 1] = True
         return np.flatnonzero(possible & (np.cumsum(near[:-1]) > 0))
 
     def removed(self, starts: np.ndarray, copies: np.ndarray) -> np.ndarray:
         """Which bytes the windows at ``starts`` and the whole texts ``copies`` cover."""
-        edge = np.zeros(len(self.data) + 1, np.int32)
+        edge = np.zeros(self.size + 1, np.int32)
         edge[starts] += 1
         np.subtract.at(edge, starts + self.window, 1)
         out = np.cumsum(edge[:-1]) > 0
@@ -85,42 +92,69 @@ class Block:
         return out
 
 
-def _first_names(rows: pa.RecordBatch, window: int) -> tuple[Block, Keys]:
-    """A block with the names at its sampled positions and of its whole texts."""
-    block = Block(rows.column("text"), window)
-    names = block.names(block.sampled(), window - block.period + 1)
-    return block, counted(np.concatenate([names, block.whole()[1]]))
+class WordBlock(Block):
+    """The same for the texts' words: a substring is a run of words."""
 
-
-def _suspects(rows: pa.RecordBatch, answers: list[dict], window: int) -> tuple[Block, np.ndarray, np.ndarray]:
-    """A block, the starts of its windows that may repeat, and the rows of its texts that have a copy.
+    def __init__(self, texts: pa.Array, window: int):
+        found = words(texts)
+        self.at, self.starts, self.ends = found.at, found.starts, found.starts + found.lengths
+        self.prepare(found.hashes, window, WORD_COVER_STEP)
+
+    def removed_bytes(self, starts: np.ndarray, copies: np.ndarray, size: int) -> np.ndarray:
+        """Which of the texts' ``size`` bytes ``removed`` words cover, with the space between two of them."""
+        gone = self.removed(starts, copies)
+        ends = self.ends.copy()
+        joined = np.flatnonzero(gone[:-1] & gone[1:])
+        joined = joined[~np.isin(joined + 1, self.at)]
+        ends[joined] = self.starts[joined + 1]
+        edge = np.zeros(size + 1, np.int32)
+        np.add.at(edge, self.starts[gone], 1)
+        np.subtract.at(edge, ends[gone], 1)
+        return np.cumsum(edge[:-1]) > 0
+
+
+def _first_names(rows: pa.RecordBatch, window: int, passage: int | None) -> tuple[list[Block], Keys]:
+    """A block by bytes, and by words if ``passage`` is given, with the names at its sampled positions and of its whole texts."""
+    blocks = [Block(rows.column("text"), window)]
+    if passage:
+        blocks.append(WordBlock(rows.column("text"), passage))
+    names = [n for b in blocks for n in (b.names(b.sampled(), b.window - b.period + 1), b.whole()[1])]
+    return blocks, counted(np.concatenate(names))
+
+
+def _suspects(
+    rows: pa.RecordBatch, answers: list[dict], window: int, passage: int | None
+) -> list[tuple[Block, np.ndarray, np.ndarray]]:
+    """A block by bytes and by words, each with the starts of its windows that may repeat and the rows of its texts that have a copy.
 
     Of a group of copies only the first text has suspects, for other texts to be compared with.
     """
-    block, (keys, _) = _first_names(rows, window)
+    blocks, (keys, _) = _first_names(rows, window, passage)
     enough, first, _ = aligned(answers)
-    texts, names = block.whole()
-    copied = among(names, keys[enough])
-    leading = np.zeros(len(texts), bool)
-    leading[np.unique(names, return_index=True)[1]] = True
-    leading &= among(names, keys[enough & first])
-    return block, block.suspects(keys[enough], texts[~copied | leading]), texts[copied]
-
-
-def repeated_bytes(rows: DataFrame, window: int, cut, schema: str) -> DataFrame:
+    found = []
+    for block in blocks:
+        texts, names = block.whole()
+        copied = among(names, keys[enough])
+        leading = np.zeros(len(texts), bool)
+        leading[np.unique(names, return_index=True)[1]] = True
+        leading &= among(names, keys[enough & first])
+        found.append((block, block.suspects(keys[enough], texts[~copied | leading]), texts[copied]))
+    return found
+
+
+def repeated_bytes(rows: DataFrame, window: int, cut, schema: str, passage: int | None = None) -> DataFrame:
     """Map ``cut(batch, removed, offsets)`` over all rows, with the repeated bytes marked.
 
     ``rows`` needs a ``text`` column.  A byte is marked if a string of ``window`` bytes that covers it
-    also starts at another place of any text.
+    also starts at another place of any text, or, with ``passage``, if a run of so many words does.
     """
     ship_package(rows.sparkSession)
     blocks = text_blocks(rows)
     ranges = ranges_for(blocks)
-    first = corpus_totals(blocks, lambda part: _first_names(part, window)[1], ranges, least=2)
+    first = corpus_totals(blocks, lambda part: _first_names(part, window, passage)[1], ranges, least=2)
 
     def window_names(part: pa.RecordBatch, answers: list[dict]) -> Keys:
-        block, starts, _ = _suspects(part, answers, window)
-        return counted(block.names(starts, window))
+        return counted(np.concatenate([b.names(starts, b.window) for b, starts, _ in _suspects(part, answers, window, passage)]))
 
     second = corpus_totals(blocks.join(first, "block"), window_names, ranges, least=2)
     both = blocks.join(first, "block", "left").join(second.withColumnRenamed("answers", "windows"), "block", "left")
@@ -130,10 +164,14 @@ def repeated_bytes(rows: DataFrame, window: int, cut, schema: str) -> DataFrame:
             for i in range(batch.num_rows):
                 body, answers, windows = [batch.column(k)[i].as_py() for k in range(3)]
                 part = unpacked(body)
-                block, starts, copies = _suspects(part, answers, window)
-                names = block.names(starts, window)
-                starts = starts[among(names, np.unique(names)[aligned(windows)[0]])]
-                yield cut(part, block.removed(starts, copies), block)
+                found = _suspects(part, answers, window, passage)
+                names = [b.names(starts, b.window) for b, starts, _ in found]
+                repeated = np.unique(np.concatenate(names))[aligned(windows)[0]]
+                (block, starts, copies), *by_words = [(b, s[among(n, repeated)], c) for (b, s, c), n in zip(found, names)]
+                removed = block.removed(starts, copies)
+                for other, starts, copies in by_words:
+                    removed |= other.removed_bytes(starts, copies, block.size)
+                yield cut(part, removed, block)
         release_memory()
 
     return both.select("body", "answers", "windows").mapInArrow(finish, schema)
@@ -150,9 +188,13 @@ def span_counts(removed: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.nda
     return total[at[1:]] - total[at[:-1]], runs[at[1:]] - runs[at[:-1]]
 
 
-def cut_repeats(docs: DataFrame, window: int = WINDOW_BYTES, text_column: str = "text") -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, window: int = WINDOW_BYTES, text_column: str = "text", passage: int | None = None
+) -> DataFrame:
     """``docs`` with the repeated strings cut out of the text, and ``n_removed`` (bytes).
 
+    With ``passage``, runs of so many words that repeat are cut as well, however short they are in bytes.
+
     Every occurrence goes, the first one too.  A character that is cut through stays whole.
     Null texts stay null; repeated rows are copies of each other.
     """
@@ -172,7 +214,8 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW_BYTES, text_column: str =
         texts = pa.array([t if there else None for t, there in zip(texts, part.column("text").is_valid().to_pylist())], pa.string())
         return pa.RecordBatch.from_arrays([part.column("other"), texts, pa.array(counts)], ["other", "text", "n_removed"])
 
-    found = repeated_bytes(rows, window, cut, f"other {rows.schema['other'].dataType.simpleString()}, text string, n_removed long")
+    schema = f"other {rows.schema['other'].dataType.simpleString()}, text string, n_removed long"
+    found = repeated_bytes(rows, window, cut, schema, passage)
     return found.select(*[F.col("text").alias(c) if c == text_column else F.col("other")[c].alias(c) for c in docs.columns], "n_removed")
 
 
