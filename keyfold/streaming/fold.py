@@ -5,9 +5,11 @@ reject ordered windows, so the changelog (one row per update) comes from
 ``applyInPandasWithState``: per entity and micro-batch, the entity's rows are
 sorted by the apply order, copies dropped, and each stored field carried
 forward from the saved state.  The state holds the five fields, whether a
-main update was seen, and the last applied seq of every feed, so a copy or replay of
-an already applied seq (in a later micro-batch) changes nothing.  Feeds are separate
-streams: one that lags behind the others still has all its updates applied.
+main update was seen, the newest applied seq of every feed, and all applied seqs (8 bytes
+each), so a copy or replay of an already applied seq (in a later micro-batch) changes nothing.
+Feeds are separate streams: one that lags behind the others still has all its updates applied.
+So has a feed whose files do not follow seq: an update that comes after a newer one of
+its feed is published too, with the newer values, which it does not overwrite.
 
 Gates and defaults are applied afterwards as the same columns batch jobs use.
 State is kept for every entity for ever (no timeout), as the reconciliation
@@ -17,6 +19,7 @@ requires; on large jobs use the RocksDB state store provider.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Sequence
 
 import pandas as pd
@@ -34,6 +37,7 @@ FOLD_STATE_SCHEMA = T.StructType(
         T.StructField("has_main", T.BooleanType(), True),
         T.StructField("last_seq", T.LongType(), True),
         *[T.StructField(f"last_seq_{f.name}", T.LongType(), True) for f in FEEDS],
+        T.StructField("applied", T.BinaryType(), True),
     ]
 )
 FEED_NAMES = [f.name for f in FEEDS]
@@ -56,6 +60,7 @@ def _fold_rows(keys, first_order, feeds, values, saved, skip_applied: bool):
         cur, has_main, last = list(saved[:5]), bool(saved[5]), dict(zip(FEED_NAMES, saved[7:]))
     else:
         cur, has_main, last = [FIELD_DEFAULT] * 5, False, dict.fromkeys(FEED_NAMES)
+    applied = set(array("q", (saved[-1] if saved is not None else None) or b""))
     taken, after, before, mains, news = [], [], [], [], []
     previous = object()
     is_new = saved is None
@@ -64,13 +69,17 @@ def _fold_rows(keys, first_order, feeds, values, saved, skip_applied: bool):
         if k == previous:
             continue
         previous = k
+        overtaken = False
         if skip_applied:
-            if last[feeds[i]] is not None and first_order[i] <= last[feeds[i]]:
+            seq, newest = int(first_order[i]), last[feeds[i]]
+            if seq in applied:
                 continue
-            last[feeds[i]] = int(first_order[i])
+            applied.add(seq)
+            overtaken = newest is not None and seq < newest
+            last[feeds[i]] = newest if overtaken else seq
         before.append(tuple(cur))
         for j, v in enumerate(values[i]):
-            if _present(v):
+            if _present(v) and not overtaken:
                 cur[j] = v
         if feeds[i] == MAIN:
             has_main = True
@@ -82,7 +91,7 @@ def _fold_rows(keys, first_order, feeds, values, saved, skip_applied: bool):
     if not taken:
         return None
     newest = max((x for x in last.values() if x is not None), default=None)
-    return taken, before, after, mains, news, (*cur, has_main, newest, *last.values())
+    return taken, before, after, mains, news, (*cur, has_main, newest, *last.values(), array("q", applied).tobytes())
 
 
 def _order_keys(pdf: pd.DataFrame, order: Sequence[str]):
@@ -126,8 +135,8 @@ def fold_stream(
     state after the update, plus ``has_main``; with ``with_prev`` also
     ``prev_<field>`` (the state before it) and ``is_new`` (first update ever
     applied to the entity).  ``skip_applied`` drops updates whose first order
-    column is at or below the last applied one of the same feed (use it when that
-    column is a unique arrival sequence).
+    column was applied before, and keeps the values of newer updates of the same feed (use it
+    when that column is a unique sequence).
 
     Moving a column into a Python worker costs per entity and column, so only
     the key, the order columns and two JSON texts travel: the feed with the
