@@ -1,6 +1,6 @@
 """Find documents that hold passages of benchmark items, by SimHash over item-sized windows.
 
-A window has as many words as the item it is compared with.  Its 64-bit SimHash is cut
+A window has as many words as the item it is compared with, or is a whole shorter document.  Its 64-bit SimHash is cut
 into blocks, one more than the radius allows bits to differ, so fingerprints within the
 radius agree in at least one block: looking each block up finds all of them.  Every hit is
 verified by the exact weighted similarity of its five-word shingles.
@@ -96,24 +96,22 @@ class Items:
         return pairs[:, 0], pairs[:, 1]
 
 
-def item_windows(shared: np.ndarray, ends: np.ndarray, begins: np.ndarray, size: int) -> np.ndarray:
-    """First shingles of the windows of ``size`` shingles that can reach the least similarity.
+def item_windows(shared: np.ndarray, ends: np.ndarray, begins: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First shingles and sizes of the windows that can reach the least similarity with an item of ``size`` shingles.
 
     A window needs that share of an item's shingles, so only windows that start at a shared
     shingle, up to the allowed misses before it, and hold enough shared ones are worth a fingerprint.
     Leading misses are cheaper to shift away: a window is moved to start at its first shared shingle or
-    to end at its last.
+    to end at its last.  One that would leave its document is moved back to the document's edge, and a
+    document smaller than the item is one window.
     """
-    if not len(shared):
-        return shared
     need = int(np.ceil(LEAST_SIMILARITY * size))
-    starts = np.unique(np.concatenate([shared, shared - size + 1]))
-    owner = np.searchsorted(ends, starts, "right")
-    inside = (starts >= 0) & (owner < len(ends))
-    starts, owner = starts[inside], owner[inside]
-    starts = starts[(starts >= begins[owner]) & (starts + size <= ends[owner])]
-    held = np.searchsorted(shared, starts + size) - np.searchsorted(shared, starts)
-    return starts[held >= need]
+    owner = np.searchsorted(ends, shared, "right")
+    first, last = begins[owner], np.maximum(ends[owner] - size, begins[owner])
+    starts = np.unique(np.concatenate([np.minimum(shared, last), np.maximum(shared - size + 1, first)]))
+    sizes = np.minimum(ends[np.searchsorted(ends, starts, "right")] - starts, size)
+    held = np.searchsorted(shared, starts + sizes) - np.searchsorted(shared, starts)
+    return starts[held >= need], sizes[held >= need]
 
 
 def contaminated_passages(
@@ -128,7 +126,7 @@ def contaminated_passages(
     """One row per document and benchmark item found in it: ``doc_id``, ``item_id``, ``similarity`` and
     ``first_word`` (words before the best window).
 
-    The similarity is that of five-word shingles, 0.8 or more, between the item and a window with as many words.  An item
+    The similarity is that of five-word shingles, 0.8 or more, between the item and a window with as many words, or the whole of a shorter document.  An item
     with fewer words than a shingle, or without text or id, is never found; null and empty documents hold
     nothing.  Repeated documents are reported for each row, repeated items for each id.
     Items are looked up ``ITEMS_AT_ONCE`` at a time, which bounds what is broadcast.
@@ -171,13 +169,14 @@ def _passages(rows: DataFrame, chosen: pa.Table, radius: int, schema: str) -> Da
             shared, best = known.shared(hashes), {}
             begins, ends = at[:-1], at[1:]
             for size in known.index if len(shared) else ():
-                starts = item_windows(shared, ends, begins, size)
+                starts, sizes = item_windows(shared, ends, begins, size)
                 if not len(starts):
                     continue
-                bag = hashes[starts[:, None] + np.arange(size)]
-                prints = simhash(bag.ravel(), np.arange(len(starts) + 1) * size)
+                edges = np.concatenate(([0], np.cumsum(sizes)))
+                bag = hashes[np.arange(edges[-1]) + np.repeat(starts - edges[:-1], sizes)]
+                prints = simhash(bag, edges)
                 for w, i in zip(*known.near(size, prints)):
-                    alike = similarity(bag[w], known.bags[i])
+                    alike = similarity(bag[edges[w] : edges[w + 1]], known.bags[i])
                     row = int(np.searchsorted(ends, starts[w], "right"))
                     if alike >= LEAST_SIMILARITY and alike > best.get((row, i), (0,))[0]:
                         best[row, i] = (alike, int(first[starts[w]] - found.at[row]))
