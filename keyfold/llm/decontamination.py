@@ -22,8 +22,9 @@ from keyfold.sources.feeds import table_path
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
-RADIUS = 15
+RADIUS = 20  # bits; items just within the least similarity seldom differ in more
 ITEMS_AT_ONCE = 20_000
+LOOKUPS_AT_ONCE = 1 << 22
 BITS = np.arange(64, dtype=np.uint64)
 
 
@@ -86,13 +87,16 @@ class Items:
     def near(self, size: int, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a window and an item of its size whose fingerprints are within the radius."""
         keys, rows = self.index[size]
-        blocks = blocks_of(prints, self.radius)
-        low, high = (np.searchsorted(keys, blocks.ravel(), side) for side in ("left", "right"))
-        counts = high - low
-        window = np.repeat(np.arange(blocks.size) // blocks.shape[1], counts)
-        item = rows[np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low, counts)]
-        close = np.bitwise_count(prints[window] ^ self.prints[item]) <= self.radius
-        pairs = np.unique(np.stack([window[close], item[close]], axis=1), axis=0)
+        step, found = max(1, LOOKUPS_AT_ONCE // len(keys)), [np.zeros((0, 2), np.int64)]
+        for start in range(0, len(prints), step):
+            blocks = blocks_of(prints[start : start + step], self.radius)
+            low, high = (np.searchsorted(keys, blocks.ravel(), side) for side in ("left", "right"))
+            counts = high - low
+            window = np.repeat(np.arange(blocks.size) // blocks.shape[1], counts) + start
+            item = rows[np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low, counts)]
+            close = np.bitwise_count(prints[window] ^ self.prints[item]) <= self.radius
+            found.append(np.unique(np.stack([window[close], item[close]], axis=1), axis=0))
+        pairs = np.concatenate(found)
         return pairs[:, 0], pairs[:, 1]
 
 
