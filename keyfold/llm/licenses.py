@@ -3,6 +3,8 @@
 Words that occur once in both a passage and a template are anchors; the longest run
 of anchors in the same order in both splits the two into gaps, which are aligned the same
 way.  The share of the template's words that are aligned is its coverage.
+
+Templates are short notices, full licence texts and the headers that licences give for source files.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ LEAST_COVERAGE = 0.8
 
 #: Short notices by licence.
 NOTICES = {
+    "All-Rights-Reserved": "All rights reserved.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "CC-BY-4.0": "Licensed under CC BY 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
@@ -33,6 +37,12 @@ NOTICES = {
 }
 
 
+def known_templates() -> list[tuple[str, str]]:
+    """Licences with their short notices, full texts and file headers."""
+    files = sorted(Path(__file__).with_name("license_texts").glob("*.txt"))
+    return [*NOTICES.items(), *[(f.name.removesuffix(".txt").removesuffix(".header"), f.read_text()) for f in files]]
+
+
 def patience(text: list, template: list) -> list[tuple[int, int]]:
     """Aligned positions of equal words, ascending in both lists."""
     found, gaps = [], [(0, len(text), 0, len(template))]
@@ -44,10 +54,10 @@ def patience(text: list, template: list) -> list[tuple[int, int]]:
         while a < b and c < d and text[b - 1] == template[d - 1]:
             b, d = b - 1, d - 1
             found.append((b, d))
-        once = [w for w, n in Counter(text[a:b]).items() if n == 1]
+        once = {w for w, n in Counter(text[a:b]).items() if n == 1}
         there = {w: n for w, n in Counter(template[c:d]).items() if n == 1}
         places = {w: j for j, w in enumerate(template[c:d], c) if w in there}
-        anchors = [(i, places[w]) for i, w in enumerate(text[a:b], a) if w in places and w in set(once)]
+        anchors = [(i, places[w]) for i, w in enumerate(text[a:b], a) if w in places and w in once]
         run = increasing(anchors)
         found += run
         if run:
@@ -70,6 +80,49 @@ def increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
+def possible_starts(text: np.ndarray, template: np.ndarray, need: int) -> np.ndarray:
+    """Places from which twice the template's length of text holds ``need`` of its words, each as often as the template at most."""
+    known, times = np.unique(template, return_counts=True)
+    place = np.minimum(np.searchsorted(known, text), len(known) - 1)
+    hits = np.flatnonzero(known[place] == text)
+    order = hits[np.argsort(place[hits], kind="stable")]
+    word = place[order]
+    # A word counts from all starts after its earlier copies that are enough without it.
+    earlier = np.arange(len(order)) - times[word]
+    there = np.maximum(earlier, 0)
+    enough = (earlier >= 0) & (word[there] == word)
+    low = np.maximum(np.where(enough, order[there] + 1, 0), order - 2 * len(template) + 1)
+    held = np.cumsum(np.bincount(low, minlength=len(text) + 1) - np.bincount(order + 1, minlength=len(text) + 1))
+    return hits[held[hits] >= need]
+
+
+def passages(text: np.ndarray, template: np.ndarray, need: int) -> Iterator[tuple[int, int, int]]:
+    """Passages that cover ``need`` of the template's words: how many they cover, their first word and their end."""
+    wanted, end = template.tolist(), 0
+    for at in possible_starts(text, template, need).tolist():
+        if at < end:
+            continue
+        pairs = patience(text[at : at + 2 * len(wanted)].tolist(), wanted)
+        if len(pairs) < need:
+            continue
+        while pairs[0][0]:  # words before the notice may have cut off its end
+            again = patience(text[at + pairs[0][0] : at + pairs[0][0] + 2 * len(wanted)].tolist(), wanted)
+            if len(again) < len(pairs):
+                break
+            at, pairs = at + pairs[0][0], again
+        end = at + pairs[-1][0] + 1
+        yield len(pairs), at + pairs[0][0], end
+
+
+def apart(spans: list[tuple]) -> list[tuple]:
+    """Of spans (less the covered words, less the coverage, first word, end, template) that overlap, the best."""
+    taken = []
+    for span in sorted(spans):
+        if all(span[3] <= other[2] or other[3] <= span[2] for other in taken):
+            taken.append(span)
+    return taken
+
+
 def notices(
     docs: DataFrame,
     templates: dict[str, str] | None = None,
@@ -80,44 +133,44 @@ def notices(
     """One row per document and licence found: ``doc_id``, ``license``, ``coverage`` and ``first_word``.
 
     A notice covers ``least`` of its template's words or more, in order, within twice the template's length.  Of
-    notices that start at one word the best covered counts, so a template inside another is not reported twice.  Null and empty
-    texts hold none; repeated rows are reported each.
+    notices that overlap the one with the most covered words counts, so a template inside another is not reported twice.
+    Null and empty texts hold none; repeated rows are reported each.
     """
     ship_package(docs.sparkSession)
-    names = list(templates or NOTICES)
-    known = words(pa.array([(templates or NOTICES)[n] for n in names], pa.string()))
-    wanted = [known.hashes[a:b].tolist() for a, b in zip(known.at[:-1], known.at[1:])]
+    names, texts = zip(*(templates.items() if templates else known_templates()))
+    known = words(pa.array(texts, pa.string()))
+    wanted = [known.hashes[a:b] for a, b in zip(known.at[:-1], known.at[1:])]
+    vocabulary = np.unique(known.hashes)
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = [np.bincount(np.searchsorted(vocabulary, t), minlength=len(vocabulary)) for t in wanted]
         for batch in by_bytes(batches, "text"):
-            found, best = words(batch.column(1)), {}
-            for k, template in enumerate(wanted):
-                hits = np.flatnonzero(np.isin(found.hashes, np.array(template, np.uint64)))
-                need, end = int(np.ceil(least * len(template))), 0
-                if not need or len(hits) < need:
-                    continue
-                # Passages that hold enough of the template's words, each tried once.
-                full = np.flatnonzero(hits[need - 1 :] - hits[: len(hits) - need + 1] < 2 * len(template))
-                for at in hits[full].tolist():
-                    row = int(np.searchsorted(found.at, at, "right")) - 1
-                    stop = min(at + 2 * len(template), int(found.at[row + 1]))
-                    if len({*template} & {*found.hashes[at:stop].tolist()}) < need * len({*template}) / len(template):
-                        continue
-                    pairs = patience(found.hashes[at:stop].tolist(), template)
-                    share = len(pairs) / len(template)
-                    if share >= least and at >= end:
-                        first = at + pairs[0][0]
-                        if (share, len(template)) > best.get((row, first), (0, 0, 0))[:2]:
-                            best[row, first] = (share, len(template), k)
-                        end = at + pairs[-1][0] + 1
+            found, spans = words(batch.column(1)), {}
+            place = np.minimum(np.searchsorted(vocabulary, found.hashes), len(vocabulary) - 1)
+            hits = np.flatnonzero(vocabulary[place] == found.hashes)
+            keys, counts = np.unique(found.documents()[hits] * len(vocabulary) + place[hits], return_counts=True)
+            owner, word = np.divmod(keys, len(vocabulary))
+            for k in sorted(range(len(wanted)), key=lambda k: -len(wanted[k])):
+                template = wanted[k]
+                need = int(np.ceil(least * len(template)))
+                held = np.bincount(owner, np.minimum(counts, times[k][word]), batch.num_rows)
+                for row in np.flatnonzero(held >= need).tolist() if need else ():
+                    text = found.hashes[found.at[row] : found.at[row + 1]]
+                    own = spans.setdefault(row, [])
+                    # Only between notices that cover more words than this template has: they would win anyway.
+                    better = sorted(s[2:4] for s in apart([s for s in own if -s[0] > len(template)]))
+                    for a, b in zip([0, *[end for _, end in better]], [*[first for first, _ in better], len(text)]):
+                        for n, first, end in passages(text[a:b], template, need) if b - a >= need else ():
+                            own.append((-n, -n / len(template), a + first, a + end, k))
             top = {}
-            for (row, first), (share, _, k) in sorted(best.items()):
-                if share > top.get((row, k), (0, 0))[0]:
-                    top[row, k] = (share, first - int(found.at[row]))
+            for row, own in sorted(spans.items()):
+                for _, share, first, _, k in apart(own):
+                    if -share > top.get((row, names[k]), (0, 0))[0]:
+                        top[row, names[k]] = (-share, first)
             if top:
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array([r for r, _ in top])), pa.array([names[k] for _, k in top])]
+                    [batch.column(0).take(pa.array([r for r, _ in top])), pa.array([name for _, name in top])]
                     + [pa.array([s for s, _ in top.values()]), pa.array([f for _, f in top.values()])],
                     ["doc_id", "license", "coverage", "first_word"],
                 )
