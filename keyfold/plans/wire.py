@@ -177,13 +177,20 @@ def wire_reconcile_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def framed_record(registry: dict[str, dict[int, list[str]]]) -> Column:
+    """The combined record as a framed value, with the newest registered schema that has exactly its fields."""
+    fields = ["data_id", *STATE_FIELDS]
+    schemas = registry[OUTPUT_SUBJECT[: -len(SUBJECT_SUFFIX)]]
+    fitting = [schema_id for schema_id, names in schemas.items() if names == fields]
+    if not fitting:
+        raise ValueError(f"no schema of {OUTPUT_SUBJECT} has the fields {fields}")
+    return encode_record(max(fitting), [F.col(f) for f in fields])
+
+
 def encode_changelog_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict changelog rows as framed binary records keyed by entity id."""
-    registry = load_registry(spark, data_dir)
-    out_topic = OUTPUT_SUBJECT[: -len(SUBJECT_SUFFIX)]
-    schema_id = max(registry[out_topic])
+    value = framed_record(load_registry(spark, data_dir))
     log = reconcile_strict(spark, data_dir)
-    value = encode_record(schema_id, [F.col("data_id"), *[F.col(f) for f in STATE_FIELDS]])
     return log.select("seq", F.encode(F.col("data_id"), "UTF-8").alias("key"), value.alias("value"), "headers")
 
 

@@ -45,6 +45,19 @@ def committed(spark: SparkSession, table: str, kind: str) -> list[tuple[int, str
     return sorted(found)
 
 
+def read_appended(spark: SparkSession, table: str) -> DataFrame:
+    """All rows that micro-batches have added to a table of ``changes`` folders."""
+    paths = [path for _, path in committed(spark, table, "changes")]
+    if not paths:
+        raise FileNotFoundError(f"nothing committed under {table}")
+    return spark.read.parquet(*paths)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, fs = _path(spark, path)
+    return fs.exists(found)
+
+
 def latest_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
     """Newest committed version folder of a table (optionally with a number below ``before``)."""
     found = [path for n, path in committed(spark, table, "version") if before is None or n < before]
@@ -84,13 +97,18 @@ def upsert_by_id(batch: DataFrame, table: str, order: str, number: int | None =
     last = batch.groupBy("data_id").agg(F.max_by(F.struct("*"), F.col(order)).alias("r"))
     rows = last.select("r.*", F.lit(number).cast("long").alias(WRITTEN))
     rows.write.parquet(new_folder(table, "changes", number))
+    compact(spark, table, order)
+
+
+def compact(spark: SparkSession, table: str, order: str) -> None:
+    """Write a new base if the changes since the last one outweigh it."""
     base, changes = _parts(spark, table)
-    sizes = [sum(_size(spark, path) for _, path in part) for part in (base, changes)]
+    sizes = [sum(folder_size(spark, path) for _, path in part) for part in (base, changes)]
     if len(changes) > 1 and (sizes[1] > sizes[0] or len(changes) > MOST_CHANGES):
         merged = _merged(spark, [path for _, path in base + changes], order)
         merged.write.parquet(new_folder(table, "base", changes[-1][0]))
 
 
-def _size(spark: SparkSession, path: str) -> int:
+def folder_size(spark: SparkSession, path: str) -> int:
     found, fs = _path(spark, path)
     return fs.getContentSummary(found).getLength()
