@@ -14,7 +14,7 @@ from keyfold.streaming.steps import LATE, Fold
 
 # Feed of the rows that bring a stored record into a step, and their place in the order: before all others.
 STORED = "stored"
-FIRST = {"bigint": F.lit(-(1 << 62)), "timestamp": F.timestamp_micros(F.lit(-62_135_596_800_000_000))}
+FIRST = {"bigint": f"{-(1 << 62)}L", "timestamp": "timestamp '0001-01-01 00:00:00'"}
 NEWEST = {f.name: f"newest_{f.name}" for f in FEEDS}
 RECORD_COLUMNS = ("data_id", *STATE_FIELDS, "has_main", "last_seq", "skip_to", *NEWEST.values())
 
@@ -49,7 +49,7 @@ def entity_fold(
         own |= {c: F.when(F.col("feed") == f, seq) for f, c in NEWEST.items()}
         rows = rows.select(*ready.columns, *[c.alias(n) for n, c in own.items()])
         if stored is not None:
-            place = FIRST[rows.schema[order[0]].dataType.simpleString()]
+            place = F.expr(FIRST[rows.schema[order[0]].dataType.simpleString()])
             first = stored.withColumns({"feed": F.lit(STORED), order[0]: place})
             rows = rows.unionByName(first, allowMissingColumns=True)
         folded, _ = fold_planned(rows, order=order)
@@ -64,29 +64,29 @@ def entity_fold(
     def published(rows: DataFrame, number: int, earlier: Sequence[str]) -> DataFrame:
         return result(rows.where(F.col("feed") != STORED), number, earlier)
 
-    return Fold("data_id", apply, records, published)
+    return Fold(("data_id",), apply, records, published)
 
 
 def lateness_fold() -> Fold:
     """Find updates whose event time is behind that of an earlier one of their entity and feed."""
-    key = "feed_and_id"
+    both, before_all = "_feed_and_id", F.expr(FIRST["bigint"])
 
     def apply(ready: DataFrame, stored: DataFrame | None, late: bool) -> DataFrame:
-        rows = ready.select(F.to_json(F.struct("feed", "data_id")).alias(key), "seq", "feed", "data_id", "ts")
+        rows = ready.select("seq", "feed", "data_id", "ts")
         if stored is not None:
-            first = stored.withColumns({"seq": FIRST["bigint"], "feed": F.lit(STORED)})
-            rows = rows.unionByName(first, allowMissingColumns=True)
-        plan = plan_scan(rows, key, "seq")
+            rows = rows.unionByName(stored.withColumn("seq", before_all))
+        rows = rows.withColumn(both, F.to_json(F.struct("feed", "data_id")))
+        plan = plan_scan(rows, both, "seq")
         copy = {"_copy": lambda w: F.coalesce(F.lag("seq").over(w) == F.col("seq"), F.lit(False))}
         scanned = ordered_scan(with_chunks(rows, plan), plan, max_before={"prior_max_ts": F.col("ts")}, local=copy)
-        return scanned.where("NOT _copy").drop("_copy", CHUNK)
+        return scanned.where("NOT _copy").drop("_copy", both, CHUNK)
 
     def records(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(F.max("ts").alias("ts"))
+        return rows.groupBy("feed", "data_id").agg(F.max("ts").alias("ts"))
 
     def result(rows: DataFrame, number: int, earlier: Sequence[str]) -> DataFrame:
         lag = (F.unix_micros("prior_max_ts") - F.unix_micros("ts")) / F.lit(1_000_000.0)
-        late = rows.where((F.col("feed") != STORED) & (F.col("ts") < F.col("prior_max_ts")))
+        late = rows.where((F.col("seq") > before_all) & (F.col("ts") < F.col("prior_max_ts")))
         return late.select("seq", "data_id", "feed", "ts", "prior_max_ts", lag.cast("double").alias("lag_seconds"))
 
-    return Fold(key, apply, records, result)
+    return Fold(("feed", "data_id"), apply, records, result)

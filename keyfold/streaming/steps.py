@@ -43,7 +43,7 @@ class Fold:
     output table, given the step's number and the output folders of earlier steps.
     """
 
-    key: str
+    key: tuple[str, ...]
     apply: Callable[[DataFrame, DataFrame | None, bool], DataFrame]
     records: Callable[[DataFrame], DataFrame]
     result: Callable[[DataFrame, int, Sequence[str]], DataFrame]
@@ -97,7 +97,7 @@ class Steps:
         ready, late = self._ready(batch, earlier, tag) if self.feeds else (batch.withColumn(LATE, F.lit(False)), False)
         stored = self._records(earlier)
         if stored is not None:
-            stored = stored.drop(STEP).join(ready.select(self.fold.key).distinct(), self.fold.key, "left_semi")
+            stored = stored.drop(STEP).join(ready.select(*self.fold.key).distinct(), list(self.fold.key), "left_semi")
         rows = self.fold.apply(ready, stored, late).persist()
         try:
             if self.feeds:
@@ -162,7 +162,7 @@ class Steps:
         rows = self.spark.read.parquet(*paths)
         if len(paths) == 1:
             return rows
-        return rows.groupBy(self.fold.key).agg(F.max_by(F.struct(*rows.columns), STEP).alias("r")).select("r.*")
+        return rows.groupBy(*self.fold.key).agg(F.max_by(F.struct(*rows.columns), STEP).alias("r")).select("r.*")
 
     def _record_folders(self, tags: list[str]) -> list[str]:
         """The newest folder with all records, and those with changes since."""
@@ -183,5 +183,5 @@ class Steps:
                 return
         stored = self._records(earlier)
         if stored is not None:
-            changed = stored.join(changed.select(self.fold.key), self.fold.key, "left_anti").unionByName(changed)
+            changed = stored.join(changed.select(*self.fold.key), list(self.fold.key), "left_anti").unionByName(changed)
         changed.write.parquet(self._folder("all", tag))
