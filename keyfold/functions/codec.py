@@ -2,20 +2,16 @@
 record in Avro binary encoding.  All record fields here are strings, each
 written as a zig-zag varint byte length followed by that many UTF-8 bytes.
 
-Encoding is a column expression (JVM-side).  Decoding must walk variable-length
-fields one after the other and check UTF-8, so it runs as an Arrow-batched
-pandas UDF around a small per-record parser.
+Encoding and decoding are column expressions, so no Python runs on the executors.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 MAGIC = 0
 
@@ -32,109 +28,82 @@ def schema_fields(schema_json: str) -> list[str]:
     return [f["name"] for f in json.loads(schema_json)["fields"]]
 
 
-def frame_schema_id(value: bytes | None) -> int | None:
-    """The schema id of a framed value, or None when it is not framed."""
-    if value is None or len(value) < 5 or value[0] != MAGIC:
-        return None
-    return int.from_bytes(value[1:5], "big", signed=True)
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _read_varint(buf: bytes, pos: int) -> tuple[int, int] | None:
-    result, shift = 0, 0
-    while True:
-        if pos >= len(buf) or shift > 63:
-            return None
-        b = buf[pos]
-        pos += 1
-        result |= (b & 0x7F) << shift
-        if not b & 0x80:
-            return result, pos
-        shift += 7
+def _varint(value: Column, at: Column) -> Column:
+    """The number that a varint at the 1-based position ``at`` holds, and the position after it; null fields if there is none."""
 
+    def read(text: Column) -> Column:
+        size = F.length(F.regexp_substr(text, F.lit(r"^[\x80-\xff]{0,9}[\x00-\x7f]")))
+        digit = lambda i: F.ascii(F.substr(text, i, F.lit(1))).cast("long")
+        add = lambda total, i: F.shiftleft(total, 7).bitwiseOR(digit(i).bitwiseAND(F.lit(0x7F)))
+        long = F.aggregate(F.sequence(size, F.lit(1), F.lit(-1)), F.lit(0).cast("long"), add)
+        # The tenth byte would shift digits out of a long.
+        number = F.when(size == 1, digit(F.lit(1))).when((size < 10) | (digit(F.lit(10)) == 0), long)
+        return F.struct(number.alias("number"), (at + size).alias("next"))
 
-def decode_frame(value: bytes | None, registered: dict[int, Sequence[str]]):
-    """Decode one framed value against the schemas registered for its topic.
+    # As Latin-1 text, every byte is one character.
+    return _let(F.decode(F.substr(value, at, F.lit(10)), "ISO-8859-1"), read)
 
-    Returns (reason, schema_id, fields): reason is None and fields maps names to
-    texts when the value decodes.
-    """
-    if value is None:
-        return TOMBSTONE, None, None
-    sid = frame_schema_id(value)
-    if sid is None:
-        return NOT_FRAMED, None, None
-    names = registered.get(sid)
-    if names is None:
-        return UNKNOWN_SCHEMA, sid, None
-    pos, out = 5, {}
-    for name in names:
-        v = _read_varint(value, pos)
-        if v is None:
-            return CORRUPT, sid, None
-        raw, pos = v
-        length = (raw >> 1) ^ -(raw & 1)
-        if length < 0 or pos + length > len(value):
-            return CORRUPT, sid, None
-        try:
-            out[name] = value[pos : pos + length].decode("utf-8", errors="strict")
-        except UnicodeDecodeError:
-            return CORRUPT, sid, None
-        pos += length
-    if pos != len(value):
-        return CORRUPT, sid, None
-    return None, sid, out
-
-
-def encode_frame(schema_id: int, texts: Sequence[str]) -> bytes:
-    """Framed value of a record of string fields (the inverse of ``decode_frame``)."""
-    out = bytearray([MAGIC]) + schema_id.to_bytes(4, "big", signed=True)
-    for t in texts:
-        b = t.encode("utf-8")
-        z = len(b) << 1
-        while z >= 0x80:
-            out.append((z & 0x7F) | 0x80)
-            z >>= 7
-        out.append(z)
-        out += b
-    return bytes(out)
-
-
-DECODED_TYPE = T.StructType(
-    [
-        T.StructField("reason", T.StringType(), True),
-        T.StructField("schema_id", T.IntegerType(), True),
-        T.StructField("data_id", T.StringType(), True),
-        T.StructField("main_info1", T.StringType(), True),
-        T.StructField("main_info2", T.StringType(), True),
-        T.StructField("satellite_info", T.StringType(), True),
-    ]
-)
-
-
-def decoder(registry: dict[str, dict[int, Sequence[str]]]):
-    """A pandas UDF (topic, value) -> DECODED_TYPE for the given registry.
-
-    ``registry`` maps a topic to its registered schema ids and their field
-    names; it holds one entry per registered schema, so it is small.
-    """
 
-    def run(topics: pd.Series, values: pd.Series) -> pd.DataFrame:
-        cols = {f.name: [] for f in DECODED_TYPE.fields}
-        for topic, value in zip(topics, values):
-            reason, sid, fields = decode_frame(None if value is None else bytes(value), registry.get(topic, {}))
-            cols["reason"].append(reason)
-            cols["schema_id"].append(sid)
-            fields = fields or {}
-            cols["data_id"].append(fields.get("data_id"))
-            cols["main_info1"].append(fields.get("main_info1"))
-            cols["main_info2"].append(fields.get("main_info2"))
-            sat = [v for k, v in fields.items() if k.startswith("satellite_info")]
-            cols["satellite_info"].append(sat[0] if sat else None)
-        out = pd.DataFrame(cols)
-        out["schema_id"] = out["schema_id"].astype("Int32")
-        return out
-
-    return F.pandas_udf(run, DECODED_TYPE)
+def _fields(value: Column, names: Column) -> Column:
+    """The texts of a record's fields as binary, and ``at``, the position after the last one; null if the bytes don't fit."""
+    start = F.struct(F.lit(6).alias("at"), F.array().cast("array<binary>").alias("texts"))
+
+    def step(read: Column, name: Column) -> Column:
+        def add(v: Column) -> Column:
+            # Lengths are zig-zag numbers: odd ones are negative.
+            length = F.when(v["number"].bitwiseAND(F.lit(1)) == 0, F.shiftright(v["number"], 1))
+            fits = length <= F.length(value) + 1 - v["next"]
+            end = F.when(fits, (v["next"] + length).cast("int"))
+            text = F.substr(value, v["next"], end - v["next"])
+            return F.struct(end.alias("at"), F.concat(read["texts"], F.array(text)).alias("texts"))
+
+        return _let(_varint(value, read["at"]), add)
+
+    return F.aggregate(names, start, step)
+
+
+def decoded(topic: Column, value: Column, registry: Mapping[str, Mapping[int, Sequence[str]]]) -> Column:
+    """What a framed value holds: ``reason`` (null if it decodes), ``schema_id``, ``data_id``, ``main_info1``,
+    ``main_info2`` and ``satellite_info``.
+
+    ``registry`` maps a topic to its registered schema ids and their field names; it has one entry per
+    registered schema.  Each record is read by the schema that its own id names.  Fields go by name: their order
+    doesn't matter, and others are left out.
+    """
+    schema_id = schema_id_of(value)
+    names = F.lit(None).cast("array<string>")
+    for name, schemas in registry.items():
+        for number, fields in schemas.items():
+            known = (topic == F.lit(name)) & (schema_id == F.lit(number))
+            names = F.when(known, F.array(*[F.lit(f) for f in fields])).otherwise(names)
+
+    def result(names: Column) -> Column:
+        def outcome(read: Column) -> Column:
+            texts = F.transform(read["texts"], lambda t: t.cast("string"))
+            whole = (read["at"] == F.length(value) + 1) & F.forall(texts, F.is_valid_utf8)
+            reason = (
+                F.when(value.isNull(), F.lit(TOMBSTONE))
+                .when(schema_id.isNull(), F.lit(NOT_FRAMED))
+                .when(names.isNull(), F.lit(UNKNOWN_SCHEMA))
+                .when(~F.coalesce(whole, F.lit(False)), F.lit(CORRUPT))
+            )
+            part = lambda at: F.when(reason.isNull() & (at > 0), F.get(texts, (at - 1).cast("int")))
+            satellite = F.filter(names, lambda n: n.startswith("satellite_info"))
+            return F.struct(
+                reason.alias("reason"),
+                schema_id.alias("schema_id"),
+                *[part(F.array_position(names, F.lit(n))).alias(n) for n in ("data_id", "main_info1", "main_info2")],
+                part(F.array_position(names, F.get(satellite, F.lit(0)))).alias("satellite_info"),
+            )
+
+        return _let(_fields(value, names), outcome)
+
+    return _let(names, result)
 
 
 def schema_id_of(value: Column) -> Column:

@@ -9,8 +9,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.config import ensure_checkpoint_dir, ship_package, work_dir
-from keyfold.functions.codec import REASONS, decoder, encode_record, schema_fields, schema_id_of
+from keyfold.config import work_dir
+from keyfold.functions.codec import REASONS, decoded, encode_record, schema_fields, schema_id_of
 from keyfold.functions.errors import dead_letter_text
 from keyfold.operators.fold import fold, strict_gate
 from keyfold.operators.unify import dedupe_seq, is_valid
@@ -60,13 +60,13 @@ def feed_of_topic() -> Column:
 
 def decode(wire: DataFrame, registry: dict[str, dict[int, list[str]]]) -> DataFrame:
     """Wire records with their decode outcome (``d.reason`` null when decoded)."""
-    ship_package(wire.sparkSession)
-    udf = decoder(registry)
-    return wire.select("*", udf(F.col("topic"), F.col("value")).alias("d"))
+    outcome = decoded(F.col("topic"), F.col("value"), registry)
+    # As a generated column it is computed once: filters on it would repeat a projected one.
+    return wire.select("*", F.explode(F.array(outcome)).alias("d"))
 
 
-def decoded_rows(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("d.reason").isNull()).select(
+def decoded_rows(records: DataFrame) -> DataFrame:
+    return records.where(F.col("d.reason").isNull()).select(
         "topic",
         "partition",
         "offset",
@@ -81,9 +81,9 @@ def decoded_rows(decoded: DataFrame) -> DataFrame:
     )
 
 
-def dead_letter_rows(decoded: DataFrame) -> DataFrame:
+def dead_letter_rows(records: DataFrame) -> DataFrame:
     failing = F.when(F.col("value").isNotNull(), F.hex(F.col("value")))
-    return decoded.where(F.col("d.reason").isNotNull()).select(
+    return records.where(F.col("d.reason").isNotNull()).select(
         "topic",
         "partition",
         "offset",
@@ -108,9 +108,9 @@ def wire_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 def wire_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per topic and framed schema id, decoded or failed by reason."""
     wire = read_wire_records(spark, data_dir)
-    decoded = decode(wire, load_registry(spark, data_dir))
+    records = decode(wire, load_registry(spark, data_dir))
     reason = F.col("d.reason")
-    return decoded.groupBy("topic", schema_id_of(F.col("value")).alias("schema_id")).agg(
+    return records.groupBy("topic", schema_id_of(F.col("value")).alias("schema_id")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(reason.isNull(), F.lit(1))).alias("decoded"),
         *[F.count(F.when(reason == F.lit(r), F.lit(1))).alias(r.replace(" ", "_")) for r in REASONS],
@@ -140,7 +140,7 @@ def wire_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 WIRE_ORDER = ("timestamp", "_feed_rank", "partition", "offset")
 
 
-def wire_updates(decoded_rows: DataFrame) -> DataFrame:
+def wire_updates(rows: DataFrame) -> DataFrame:
     """Decoded records in the unified update layout, with their apply order."""
     rank = F.lit(None).cast("int")
     for name, r in FEED_RANK.items():
@@ -161,17 +161,13 @@ def wire_updates(decoded_rows: DataFrame) -> DataFrame:
         for src, dst in f.payload:
             value = F.col("satellite_info") if not f.is_main else F.col(src)
             cols.append(F.when(F.col("feed") == F.lit(f.name), value).alias(dst))
-    return decoded_rows.select(*cols)
+    return rows.select(*cols)
 
 
 def wire_reconcile_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict changelog straight from raw topic records: decode, then fold in
     (timestamp, feed, partition, offset) order."""
-    ensure_checkpoint_dir(spark)
-    # Decoding runs Python; checkpoint the decoded rows so that the hot-key
-    # detection and the fold read them instead of decoding twice.
-    rows = wire_updates(decode_wire_records(spark, data_dir)).checkpoint()
-    folded = fold(rows, order=WIRE_ORDER)
+    folded = fold(wire_updates(decode_wire_records(spark, data_dir)), order=WIRE_ORDER)
     return folded.where(strict_gate()).select(
         "topic", "partition", "offset", "timestamp", "data_id", *STATE_FIELDS, "headers"
     )

@@ -4,23 +4,65 @@ from pyspark.sql import functions as F
 from keyfold.functions import codec
 from keyfold.plans import wire
 from tests.conftest import assert_same_rows, data_dir, duck
+from tests.frames import decode_frame, encode_frame
 
 REGISTRY = {101: ["data_id", "main_info1", "main_info2"]}
 
 
 def test_codec_round_trip_and_failures():
     texts = ["E0000000001", "x" * 300, "Ünïcödé ✓"]
-    v = codec.encode_frame(101, texts)
-    assert codec.decode_frame(v, REGISTRY) == (None, 101, dict(zip(REGISTRY[101], texts)))
-    assert codec.decode_frame(None, REGISTRY)[0] == "tombstone"
-    assert codec.decode_frame(b"\x00\x00", REGISTRY)[0] == "not framed"
-    assert codec.decode_frame(b"{json}", REGISTRY)[0] == "not framed"
-    assert codec.decode_frame(codec.encode_frame(999, texts), REGISTRY)[0] == "unknown schema"
-    assert codec.decode_frame(v[:-1], REGISTRY)[0] == "corrupt"
-    assert codec.decode_frame(v + b"\x00", REGISTRY)[0] == "corrupt"
+    v = encode_frame(101, texts)
+    assert decode_frame(v, REGISTRY) == (None, 101, dict(zip(REGISTRY[101], texts)))
+    assert decode_frame(None, REGISTRY)[0] == "tombstone"
+    assert decode_frame(b"\x00\x00", REGISTRY)[0] == "not framed"
+    assert decode_frame(b"{json}", REGISTRY)[0] == "not framed"
+    assert decode_frame(encode_frame(999, texts), REGISTRY)[0] == "unknown schema"
+    assert decode_frame(v[:-1], REGISTRY)[0] == "corrupt"
+    assert decode_frame(v + b"\x00", REGISTRY)[0] == "corrupt"
     # Deliberately broken UTF-8 inside an otherwise well-formed frame.
-    bad = codec.encode_frame(101, ["a", "b", "c"])[:-1] + b"\xff"
-    assert codec.decode_frame(bad, REGISTRY)[0] == "corrupt"
+    bad = encode_frame(101, ["a", "b", "c"])[:-1] + b"\xff"
+    assert decode_frame(bad, REGISTRY)[0] == "corrupt"
+
+
+# Literal bytes for every outcome; deliberately damaged ones are made up here.
+FRAMES = {
+    b"\x00\x00\x00\x00\x65\x04E1\x02a\x00": None,
+    b"\x00\x00\x00\x00\x65\x84\x80\x00E1\x02a\x00": None,  # a length with needless digits
+    b"\x00\x00\x00\x00\x65\x84\x80\x80\x80\x80\x80\x80\x80\x80\x00E1\x02a\x00": None,
+    b"\x00\x00\x00\x00\x65\x84\x80\x80\x80\x80\x80\x80\x80\x80\x02E1\x02a\x00": "corrupt",
+    b"\x00\x00\x00\x00\x65\x84\x80\x80\x80\x80\x80\x80\x80\x80\x80\x00E1\x02a\x00": "corrupt",
+    None: "tombstone",
+    b"": "not framed",
+    b"\x00\x00\x00\x65": "not framed",
+    b'{"data_id": "E1"}': "not framed",
+    b"\x00\x00\x00\x03\xe7\x04E1\x02a\x00": "unknown schema",
+    b"\x00\xff\xff\xff\xff\x04E1\x02a\x00": "unknown schema",
+    b"\x00\x00\x00\x00\x65": "corrupt",
+    b"\x00\x00\x00\x00\x65\x04E1\x02a": "corrupt",
+    b"\x00\x00\x00\x00\x65\x04E1\x02a\x80": "corrupt",
+    b"\x00\x00\x00\x00\x65\x04E1\x02a\x00\x00": "corrupt",
+    b"\x00\x00\x00\x00\x65\x03E1\x02a\x00": "corrupt",  # a negative length
+    b"\x00\x00\x00\x00\x65\xfe\xff\xff\xff\x0fE1\x02a\x00": "corrupt",
+    b"\x00\x00\x00\x00\x65\x04E1\x02\xff\x00": "corrupt",  # no UTF-8
+    b"\x00\x00\x00\x00\x65\x04E1\x06\xed\xa0\x80\x00": "corrupt",  # half of a surrogate pair
+    b"\x00\x00\x00\x00\x65\x04E1\x04\xc0\x80\x00": "corrupt",  # an overlong form
+}
+
+
+def test_every_outcome_of_decoding(spark):
+    rows = spark.createDataFrame([("t", v) for v in FRAMES], "topic string, value binary")
+    got = wire.decode(rows, {"t": REGISTRY}).collect()
+    assert [(r.value, r.d.reason) for r in got] == list(FRAMES.items())
+    for r in got:
+        reason, sid, fields = decode_frame(r.value, REGISTRY)
+        assert (r.d.reason, r.d.schema_id) == (reason, sid)
+        assert [r.d[n] for n in REGISTRY[101]] == [(fields or {}).get(n) for n in REGISTRY[101]]
+
+
+def test_decoding_runs_no_python(spark):
+    for job in (wire.decode_wire_records, wire.wire_dead_letters, wire.wire_schema_report):
+        plan = job(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "Arrow" not in plan
 
 
 def python_decode(folder):
@@ -29,7 +71,7 @@ def python_decode(folder):
     for sid, subject, schema_json in con.execute("SELECT schema_id, subject, schema_json FROM schema_versions").fetchall():
         reg.setdefault(subject.removesuffix("-value"), {})[sid] = codec.schema_fields(schema_json)
     rows = con.execute('SELECT topic, partition, "offset", key, value FROM wire_records').fetchall()
-    return {(t, p, o): (k, codec.decode_frame(v, reg.get(t, {}))) for t, p, o, k, v in rows}
+    return {(t, p, o): (k, decode_frame(v, reg.get(t, {}))) for t, p, o, k, v in rows}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -73,7 +115,7 @@ def test_encoded_changelog_decodes_back(spark):
     enc = wire.encode_changelog_avro(spark, folder).collect()
     assert len(enc) == len(log)
     for r in enc:
-        reason, sid, got = codec.decode_frame(bytes(r.value), {105: fields})
+        reason, sid, got = decode_frame(bytes(r.value), {105: fields})
         assert reason is None and sid == 105
         assert [got[f] for f in fields] == [log[r.seq][f] for f in fields]
         assert bytes(r.key).decode() == log[r.seq].data_id
@@ -126,4 +168,4 @@ def test_jvm_encoder_matches_codec_at_varint_boundaries(spark):
     rows = [(t, "m") for t in texts]
     df = spark.createDataFrame(rows, "a string, b string")
     got = [bytes(r[0]) for r in df.select(codec.encode_record(105, [F.col("a"), F.col("b")])).collect()]
-    assert got == [codec.encode_frame(105, [a, b]) for a, b in rows]
+    assert got == [encode_frame(105, [a, b]) for a, b in rows]
