@@ -4,7 +4,8 @@
     python -m keyfold merge /data/tables /out/snapshot_table
 
 Jobs: reconcile, reconcile_main_present, resume, snapshot, merge, split,
-expiry, history, encode, wire_decode, wire_reconcile, corrections, scores.
+expiry, history, encode, wire_decode, wire_reconcile, redrive, corrections,
+scores.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ RUNNERS = {
     "encode": sinks.run_encode,
     "wire_decode": sinks.run_wire_decode,
     "wire_reconcile": sinks.run_wire_reconcile,
+    "redrive": sinks.run_redrive,
     "corrections": sinks.run_corrections,
     "scores": sinks.run_scores,
 }

@@ -132,10 +132,14 @@ def varint_bytes(n: Column) -> Column:
     return F.concat(*parts)
 
 
+def frame_header(schema_id: int) -> Column:
+    """The five bytes in front of a record."""
+    return F.unhex(F.lit("00" + (schema_id & 0xFFFFFFFF).to_bytes(4, "big").hex()))
+
+
 def encode_record(schema_id: int, fields: Sequence[Column]) -> Column:
     """Framed value of a record of string fields, as a column expression."""
-    header = F.unhex(F.lit("00" + (schema_id & 0xFFFFFFFF).to_bytes(4, "big").hex()))
-    parts = [header]
+    parts = [frame_header(schema_id)]
     for c in fields:
         b = F.encode(c, "UTF-8")
         parts += [varint_bytes(F.length(b)), b]

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.config import work_dir
 from keyfold.operators import unify as U
+from keyfold.operators.fold import reconcile
+from keyfold.operators.scan import plan_scan
+from keyfold.schema import FEEDS
 from keyfold.sources.feeds import read_feeds
 
 # Buckets of the co-located update table.
@@ -60,6 +65,31 @@ def bucket_updates_by_id(spark: SparkSession, data_dir: str, buckets: int = BUCK
     return written.select("seq", "data_id", "feed", "bucket")
 
 
+def reconcile_buckets(spark: SparkSession, table: str, path: str, policy: str = "strict") -> DataFrame:
+    """The changelog of a table that ``write_buckets`` wrote: each bucket is folded where it lies, without a shuffle.
+
+    Only the rows of hot entities are shuffled, as a bucket would put each of them into one task.
+    """
+    complete = lambda rows: rows.where(
+        reduce(or_, [(F.col("feed") == f.name) & reduce(and_, [F.col(t).isNotNull() for t in f.targets]) for f in FEEDS])
+    )
+    rows = complete(spark.table(table))
+    hot = plan_scan(rows, "data_id", "seq").hot_keys
+    if not hot:
+        return reconcile(rows, policy)
+    is_hot = F.col("data_id").isin(*hot)
+    # Read as plain files, the hot rows have no buckets to stay in.
+    spread = complete(spark.read.schema(spark.table(table).schema).parquet(path)).where(is_hot)
+    return reconcile(rows.where(~is_hot), policy).unionByName(reconcile(spread, policy))
+
+
+def reconcile_bucketed_updates(spark: SparkSession, data_dir: str, buckets: int = BUCKETS) -> DataFrame:
+    """The strict changelog from updates that were bucketed by entity once, as later jobs would use them."""
+    table, path = f"keyfold_updates_{uuid.uuid4().hex[:12]}", work_dir(spark, "update-buckets")
+    write_buckets(unified_updates(spark, data_dir), table, path, buckets)
+    return reconcile_buckets(spark, table, path)
+
+
 # Reference SQL (DuckDB) for the routing jobs.
 _FEED_ROWS_SQL = """
 rows AS (

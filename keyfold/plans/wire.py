@@ -65,7 +65,7 @@ def decode(wire: DataFrame, registry: dict[str, dict[int, list[str]]]) -> DataFr
     return wire.select("*", F.explode(F.array(outcome)).alias("d"))
 
 
-def decoded_rows(records: DataFrame) -> DataFrame:
+def decoded_rows(records: DataFrame, *others: Column) -> DataFrame:
     return records.where(F.col("d.reason").isNull()).select(
         "topic",
         "partition",
@@ -78,9 +78,19 @@ def decoded_rows(records: DataFrame) -> DataFrame:
         F.col("d.main_info2").alias("main_info2"),
         F.col("d.satellite_info").alias("satellite_info"),
         "headers",
+        *others,
     )
 
 
+def versioned_rows(records: DataFrame) -> DataFrame:
+    """Decoded rows with the ``schema_id`` that each record was written with.
+
+    Producers may already write a newer schema of their topic: fields are found by name, new ones are left out.
+    """
+    rows = decoded_rows(records, F.col("d.schema_id").alias("schema_id"))
+    return rows.select(*DECODED_COLUMNS[:3], "schema_id", *DECODED_COLUMNS[3:])
+
+
 def dead_letter_rows(records: DataFrame) -> DataFrame:
     failing = F.when(F.col("value").isNotNull(), F.hex(F.col("value")))
     return records.where(F.col("d.reason").isNotNull()).select(

@@ -14,10 +14,12 @@ import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyfold.config import ensure_checkpoint_dir
 from keyfold.operators.unify import dead_letters
-from keyfold.plans import changelog, corrections, history, prior, routing, state, wire
+from keyfold.plans import changelog, corrections, history, prior, repairs, routing, state, wire
+from keyfold.plans.inputs import load_valid
 from keyfold.sources.feeds import read_feeds, read_wire_records
 from keyfold.streaming.tables import latest_version, upsert_by_id
 
@@ -111,6 +113,21 @@ def run_corrections(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     replace_table(corrections.merge_split_entities(spark, data_dir), os.path.join(out_dir, "merged"))
 
 
+def repair_changelog_table(spark: SparkSession, data_dir: str, table: str, late: DataFrame) -> None:
+    """Write a new version of a published changelog table with the corrections that ``late`` updates need."""
+    published = read_table(spark, table)
+    fixes = repairs.changelog_corrections(published, load_valid(spark, data_dir), late)
+    replace_table(repairs.corrected(published, fixes), table)
+
+
+def run_redrive(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Append records with a mended schema id to ``repaired=true/topic=<topic>``, and the others that do not decode,
+    as they came, to ``repaired=false``."""
+    rows = repairs.redriven_records(read_wire_records(spark, data_dir), wire.load_registry(spark, data_dir))
+    rows = rows.withColumn("value", F.coalesce("value", "given")).drop("given")
+    rows.write.mode("append").partitionBy("repaired", "topic").parquet(os.path.join(out_dir, "redriven"))
+
+
 def run_scores(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Typed scores and failures as two outputs: ``ok=true`` and ``ok=false``."""
     write_two_way(corrections.typed_scores(spark, data_dir), os.path.join(out_dir, "scores"), "ok")
