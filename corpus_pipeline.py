@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyfold.llm.decontamination import contaminated_passages
 from keyfold.llm.factorization import with_scores
-from keyfold.llm.filtering import without
+from keyfold.llm.filtering import one_of_each, without
 from keyfold.llm.minhash import near_duplicates
 from keyfold.llm.packing import pack_documents
 from keyfold.llm.repeats import cut_repeats
@@ -21,20 +21,27 @@ from keyfold.llm.storage import persisted
 from keyfold.sources.feeds import table_path
 
 PASSAGE_WORDS = 51
+# Name of a table's own "n_removed" while the cut adds one.
+GIVEN = "n_removed given"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below 0.5 for toxicity."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))
-    return with_scores(docs, labels, "toxicity_of_text").where("toxicity_of_text < 0.5").select(docs.columns)
+    name = "toxicity"
+    while name in docs.columns:
+        name += "_"
+    return with_scores(docs, labels, name).where(F.col(name) < 0.5).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    found = near_duplicates(docs)
-    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    by_id = found.groupBy("doc_id").agg((~F.max(kept)).alias("drop"), F.count("*").alias("rows"))
-    return without(docs, by_id.where(F.col("drop") | (F.col("rows") > 1)))
+    found = near_duplicates(docs).where("doc_id IS NOT NULL")
+    same = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    by_id = persisted(found.groupBy("doc_id").agg(F.max(same).alias("kept"), F.count("*").alias("rows")), "kept-ids")
+    left = without(docs, by_id.where("NOT kept").select("doc_id"))
+    repeated = by_id.where("kept AND rows > 1").select("doc_id")
+    return left if repeated.isEmpty() else one_of_each(left, repeated)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,16 +49,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     Repeated strings of 400 bytes go too: in a script without spaces a passage has few words.
     """
-    cut = cut_repeats(docs, passage=PASSAGE_WORDS).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    given = docs.withColumnRenamed("n_removed", GIVEN) if "n_removed" in docs.columns else docs
+    cut = cut_repeats(given, passage=PASSAGE_WORDS).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+    return cut.drop("n_removed").select(*given.columns).toDF(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     found = contaminated_passages(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    return without(docs, persisted(found.select("doc_id").distinct().withColumn("drop", F.lit(True)), "contaminated"))
+    return without(docs, persisted(found.select("doc_id").distinct(), "contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

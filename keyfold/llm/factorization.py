@@ -27,6 +27,8 @@ FACTORS = 4
 PREFIXES = (4, 5, 6)
 ROWS_PER_CLASS = 6000
 LEAST_CHI_SQUARE = 16
+# Log odds of every document where all labels are alike.
+ALL_ONE = 7.0
 
 
 def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -95,6 +97,9 @@ def fit(
     after training on a sample with other shares.
     """
     size, rng = 1 << BUCKET_BITS, np.random.default_rng(7)
+    if not 0 < labels.sum() < len(labels):
+        # One class alone tells nothing about the terms.
+        return Machine(ALL_ONE if len(labels) and labels.all() else -ALL_ONE, np.zeros(size, np.float32), np.zeros((size, FACTORS), np.float32))
     telling, known = telling_terms(ids, np.repeat(labels, np.diff(at)), labels)
     at = np.concatenate(([0], np.cumsum(known[ids])))[at]
     ids = ids[known[ids]]
@@ -167,7 +172,8 @@ def with_scores(
     Learns from the rows of ``labels`` whose documents are in ``docs``, at most
     ``rows_per_class`` of each class, chosen by a hash of the id.  Labels other than 0 and 1
     are left out.  Null and empty texts have no terms and get the bias alone; repeated
-    rows are scored alike.  Without any usable labels every score is near 0.
+    rows are scored alike.  Without any usable labels, or with 0 as the only one, every score is near 0; with 1 as
+    the only one, near 1.  A column called ``name`` is replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -181,6 +187,7 @@ def with_scores(
             found = sigmoid(machine.margins(*terms(batch.column(batch.schema.get_field_index(text_column)))))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, name])
 
+    docs = docs.drop(name)
     return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
 
 

@@ -1,34 +1,22 @@
-"""Drop documents by id without moving the texts of those that stay."""
+"""Drop documents by id."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MARKS = 1 << 20
-
-
-def without(docs: DataFrame, gone: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` without the ids in ``gone`` where its ``drop`` is true.
-
-    Ids in ``gone`` with a false ``drop`` keep one row for each text.  A fixed number of marks, the only thing
-    broadcast, sorts out at the scan the rows that cannot be affected; the rest are joined.
-    Rows without an id stay.
-    """
-    gone = gone.select(F.col(gone.columns[0]).alias("gone_id"), "drop").where(F.col("gone_id").isNotNull())
-    mark = lambda c: F.pmod(F.xxhash64(c), F.lit(MARKS))
-    marks = F.broadcast(gone.select(mark("gone_id").alias("gone_mark")).distinct())
-    hit = mark(id_column) == F.col("gone_mark")
-    clear = docs.join(marks, hit & F.col(id_column).isNotNull(), "left_anti")
-    near = docs.join(marks, hit & F.col(id_column).isNotNull(), "left_semi")
-    near = near.join(gone, F.col(id_column) == F.col("gone_id"), "left").where(~F.coalesce("drop", F.lit(False)))
-    same = Window.partitionBy(id_column, F.xxhash64(text_column)).orderBy(F.lit(0))
-    near = near.withColumn("copy_number", F.when(F.col("drop").isNull(), 1).otherwise(F.row_number().over(same)))
-    return clear.unionByName(near.where("copy_number = 1").select(docs.columns))
-
-
-def near_ids(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id may be in ``ids`` (one column): a cheap filter before a join."""
-    mark = lambda c: F.pmod(F.xxhash64(c), F.lit(MARKS))
-    marks = F.broadcast(ids.select(mark(ids.columns[0]).alias("id_mark")).distinct())
-    return docs.join(marks, mark(id_column) == F.col("id_mark"), "left_semi")
+
+def without(docs: DataFrame, gone: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """``docs`` without the ids in the only column of ``gone``; rows without an id stay."""
+    return _matching(docs, gone, id_column, "left_anti")
+
+
+def one_of_each(docs: DataFrame, repeated: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with one row for each text of the ids in the only column of ``repeated``; all other rows stay."""
+    same = _matching(docs, repeated, id_column, "left_semi").dropDuplicates([id_column, text_column])
+    return _matching(docs, repeated, id_column, "left_anti").unionByName(same)
+
+
+def _matching(docs: DataFrame, ids: DataFrame, id_column: str, how: str) -> DataFrame:
+    # Such joins return the left side's columns only, so no name can clash.
+    return docs.alias("docs").join(ids.toDF("id").alias("ids"), F.col(f"docs.{id_column}") == F.col("ids.id"), how)

@@ -144,8 +144,8 @@ def near_duplicates(
     Two documents are linked when ``share`` (numerator, denominator) of the union of their shingle sets is
     common to both.  ``component_id`` is the smallest id reachable over links, the document's
     own id included.  Null and empty texts have no shingles and are linked with
-    nothing.  Repeated rows are copies of each other; a row without an id has no say in
-    ``component_id`` and gets null if its component has no other.  ``text_set`` is equal for
+    nothing.  Repeated rows are copies of each other.  A row without an id gets the component of the
+    documents with an equal shingle set, and null if there are none.  ``text_set`` is equal for
     equal shingle sets.
     """
     spark = docs.sparkSession

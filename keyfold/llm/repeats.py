@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from keyfold.config import ship_package
 from keyfold.llm.exchange import Keys, aligned, among, corpus_totals, counted, ranges_for, text_blocks, unpacked
-from keyfold.llm.textops import BYTE_CODES, inverse_powers, mix, powers, release_memory, utf8, words
+from keyfold.llm.textops import BATCH_BYTES, BYTE_CODES, inverse_powers, mix, powers, release_memory, utf8, words
 from keyfold.sources.feeds import table_path
 
 WINDOW_BYTES = 400
@@ -38,22 +39,37 @@ def difference_cover(r: int = COVER_STEP) -> tuple[int, np.ndarray]:
 
 
 class Block:
-    """The texts of one block with names for any of their substrings."""
+    """The texts of one block with names for any of their substrings.
+
+    The sums behind the names take eight bytes a symbol: ``forget`` them while another index is at work.
+    """
+
+    cover_step = COVER_STEP
 
     def __init__(self, texts: pa.Array, window: int):
         self.data, self.at = utf8(texts)
-        self.prepare(BYTE_CODES[self.data], window, COVER_STEP)
+        self.size, self.window, self.sums = len(self.data), window, None
+        self.period, self.cover = difference_cover(self.cover_step)
 
-    def prepare(self, codes: np.ndarray, window: int, step: int) -> None:
+    def codes(self) -> np.ndarray:
+        """A random number for each symbol."""
+        return BYTE_CODES[self.data]
+
+    def prepare(self) -> None:
         """Sum up the codes of the texts' symbols; a window is a number of symbols."""
-        self.size, self.window = len(codes), window
-        self.sums = np.zeros(self.size + 1, np.uint64)
-        codes *= powers(self.size)
-        np.cumsum(codes, out=self.sums[1:])
-        self.period, self.cover = difference_cover(step)
+        if self.sums is None:
+            self.sums = np.zeros(self.size + 1, np.uint64)
+            codes = self.codes()
+            np.multiply(codes, powers(self.size), out=self.sums[1:])
+            del codes
+            np.cumsum(self.sums, out=self.sums)
+
+    def forget(self) -> None:
+        self.sums = None
 
     def names(self, start: np.ndarray, length: int | np.ndarray) -> np.ndarray:
         """Equal for equal substrings of one length, different otherwise."""
+        self.prepare()
         found = (self.sums[start + length] - self.sums[start]) * inverse_powers(self.size + 1)[start]
         return mix(found ^ (np.asarray(length, np.uint64) << np.uint64(1)))
 
@@ -66,8 +82,8 @@ class Block:
         """Positions of the cover whose name fits into their text."""
         there = (np.arange(0, self.size, self.period)[:, None] + self.cover[None, :]).ravel()
         there = there[there < self.size]
-        ends = np.repeat(self.at[1:], np.diff(self.at)) if len(there) else self.at
-        return there[there + self.window - self.period + 1 <= ends[there]]
+        ends = self.at[np.searchsorted(self.at, there, "right")]
+        return there[there + self.window - self.period + 1 <= ends]
 
     def suspects(self, repeated: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Starts of windows, in the texts ``rows``, that hold a sampled position with a repeated name."""
@@ -79,14 +95,14 @@ class Block:
         possible = np.zeros(self.size, bool)
         for a, b in zip(self.at[rows].tolist(), self.at[rows + 1].tolist()):
             possible[a : b - self.window + 1] = True
-        return np.flatnonzero(possible & (np.cumsum(near[:-1]) > 0))
+        return np.flatnonzero(possible & (np.cumsum(near[:-1], out=near[:-1]) > 0))
 
     def removed(self, starts: np.ndarray, copies: np.ndarray) -> np.ndarray:
         """Which bytes the windows at ``starts`` and the whole texts ``copies`` cover."""
         edge = np.zeros(self.size + 1, np.int32)
         edge[starts] += 1
         np.subtract.at(edge, starts + self.window, 1)
-        out = np.cumsum(edge[:-1]) > 0
+        out = np.cumsum(edge[:-1], out=edge[:-1]) > 0
         for a, b in zip(self.at[copies].tolist(), self.at[copies + 1].tolist()):
             out[a:b] = True
         return out
@@ -95,10 +111,16 @@ class Block:
 class WordBlock(Block):
     """The same for the texts' words: a substring is a run of words."""
 
+    cover_step = WORD_COVER_STEP
+
     def __init__(self, texts: pa.Array, window: int):
         found = words(texts)
-        self.at, self.starts, self.ends = found.at, found.starts, found.starts + found.lengths
-        self.prepare(found.hashes, window, WORD_COVER_STEP)
+        self.at, self.starts, self.ends, self.hashes = found.at, found.starts, found.starts + found.lengths, found.hashes
+        self.size, self.window, self.sums = len(found.hashes), window, None
+        self.period, self.cover = difference_cover(self.cover_step)
+
+    def codes(self) -> np.ndarray:
+        return self.hashes
 
     def removed_bytes(self, starts: np.ndarray, copies: np.ndarray, size: int) -> np.ndarray:
         """Which of the texts' ``size`` bytes ``removed`` words cover, with the space between two of them."""
@@ -115,17 +137,28 @@ class WordBlock(Block):
 
 def _first_names(rows: pa.RecordBatch, window: int, passage: int | None) -> tuple[list[Block], Keys]:
     """A block by bytes, and by words if ``passage`` is given, with the names at its sampled positions and of its whole texts."""
-    blocks = [Block(rows.column("text"), window)]
-    if passage:
-        blocks.append(WordBlock(rows.column("text"), passage))
-    names = [n for b in blocks for n in (b.names(b.sampled(), b.window - b.period + 1), b.whole()[1])]
+    blocks, names = [], []
+    for kind, size in ((Block, window), (WordBlock, passage)):
+        if size:
+            block = kind(rows.column("text"), size)
+            names += [block.names(block.sampled(), block.window - block.period + 1), block.whole()[1]]
+            block.forget()
+            blocks.append(block)
     return blocks, counted(np.concatenate(names))
 
 
-def _suspects(
-    rows: pa.RecordBatch, answers: list[dict], window: int, passage: int | None
-) -> list[tuple[Block, np.ndarray, np.ndarray]]:
-    """A block by bytes and by words, each with the starts of its windows that may repeat and the rows of its texts that have a copy.
+@dataclass
+class Suspects:
+    """What may repeat in a block: windows, by ``starts`` and ``names``, and the rows of texts that have a copy."""
+
+    block: Block
+    starts: np.ndarray
+    names: np.ndarray
+    copies: np.ndarray
+
+
+def _suspects(rows: pa.RecordBatch, answers: list[dict], window: int, passage: int | None) -> list[Suspects]:
+    """Suspects by bytes and by words.
 
     Of a group of copies only the first text has suspects, for other texts to be compared with.
     """
@@ -138,7 +171,9 @@ def _suspects(
         leading = np.zeros(len(texts), bool)
         leading[np.unique(names, return_index=True)[1]] = True
         leading &= among(names, keys[enough & first])
-        found.append((block, block.suspects(keys[enough], texts[~copied | leading]), texts[copied]))
+        starts = block.suspects(keys[enough], texts[~copied | leading])
+        found.append(Suspects(block, starts, block.names(starts, block.window), texts[copied]))
+        block.forget()
     return found
 
 
@@ -149,12 +184,13 @@ def repeated_bytes(rows: DataFrame, window: int, cut, schema: str, passage: int
     also starts at another place of any text, or, with ``passage``, if a run of so many words does.
     """
     ship_package(rows.sparkSession)
-    blocks = text_blocks(rows)
+    # Two indexes of a block need the memory of one twice as large.
+    blocks = text_blocks(rows, BATCH_BYTES // 2 if passage else BATCH_BYTES)
     ranges = ranges_for(blocks)
     first = corpus_totals(blocks, lambda part: _first_names(part, window, passage)[1], ranges, least=2)
 
     def window_names(part: pa.RecordBatch, answers: list[dict]) -> Keys:
-        return counted(np.concatenate([b.names(starts, b.window) for b, starts, _ in _suspects(part, answers, window, passage)]))
+        return counted(np.concatenate([s.names for s in _suspects(part, answers, window, passage)]))
 
     second = corpus_totals(blocks.join(first, "block"), window_names, ranges, least=2)
     both = blocks.join(first, "block", "left").join(second.withColumnRenamed("answers", "windows"), "block", "left")
@@ -165,12 +201,12 @@ def repeated_bytes(rows: DataFrame, window: int, cut, schema: str, passage: int
                 body, answers, windows = [batch.column(k)[i].as_py() for k in range(3)]
                 part = unpacked(body)
                 found = _suspects(part, answers, window, passage)
-                names = [b.names(starts, b.window) for b, starts, _ in found]
-                repeated = np.unique(np.concatenate(names))[aligned(windows)[0]]
-                (block, starts, copies), *by_words = [(b, s[among(n, repeated)], c) for (b, s, c), n in zip(found, names)]
-                removed = block.removed(starts, copies)
-                for other, starts, copies in by_words:
-                    removed |= other.removed_bytes(starts, copies, block.size)
+                repeated = np.unique(np.concatenate([s.names for s in found]))[aligned(windows)[0]]
+                again = [s.starts[among(s.names, repeated)] for s in found]
+                block = found[0].block
+                removed = block.removed(again[0], found[0].copies)
+                for by_words, starts in zip(found[1:], again[1:]):
+                    removed |= by_words.block.removed_bytes(starts, by_words.copies, block.size)
                 yield cut(part, removed, block)
         release_memory()
 
@@ -191,15 +227,16 @@ def span_counts(removed: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.nda
 def cut_repeats(
     docs: DataFrame, window: int = WINDOW_BYTES, text_column: str = "text", passage: int | None = None
 ) -> DataFrame:
-    """``docs`` with the repeated strings cut out of the text, and ``n_removed`` (bytes).
+    """``docs`` with the repeated strings cut out of the text, and ``n_removed`` (bytes), which replaces a column of that name.
 
     With ``passage``, runs of so many words that repeat are cut as well, however short they are in bytes.
 
     Every occurrence goes, the first one too.  A character that is cut through stays whole.
     Null texts stay null; repeated rows are copies of each other.
     """
-    names = [c for c in docs.columns if c != text_column]
-    rows = docs.select(F.struct(*names).alias("other"), F.col(text_column).alias("text"))
+    names = [c for c in docs.columns if c not in (text_column, "n_removed")]
+    other = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(names)])
+    rows = docs.select(other.alias("other"), F.col(text_column).cast("string").alias("text"))
 
     def cut(part: pa.RecordBatch, removed: np.ndarray, block: Block) -> pa.RecordBatch:
         # A character goes only if all its bytes do.
@@ -216,7 +253,8 @@ def cut_repeats(
 
     schema = f"other {rows.schema['other'].dataType.simpleString()}, text string, n_removed long"
     found = repeated_bytes(rows, window, cut, schema, passage)
-    return found.select(*[F.col("text").alias(c) if c == text_column else F.col("other")[c].alias(c) for c in docs.columns], "n_removed")
+    back = {c: F.col(f"other.c{i}") for i, c in enumerate(names)} | {text_column: F.col("text")}
+    return found.select(*[back[c].alias(c) for c in docs.columns if c in back], "n_removed")
 
 
 def repeat_counts(docs: DataFrame, window: int = WINDOW_BYTES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
