@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import chain, filterfalse, islice
 
 import numpy as np
 import regex
 
 YOUNG_WORDS = 400_000
 LONGEST_KEPT = 64
+# Words that a worker holds between tasks: about 40 MB.
+WORDS_BETWEEN_TASKS = 200_000
 
 # Other characters may need Unicode composition or a lower case of several; "<|" may start a special token.
 UNUSUAL = regex.compile(r"[^\n\x21-\x7eÀ-įı-ɏ]|<\|")
@@ -90,9 +92,12 @@ class WordEncoder:
         self.young.update([(w, old[w]) for w in words if w in old])
 
     def forget_rare(self) -> None:
-        """Keep only the words that both generations know: what a worker holds between tasks."""
-        known = self.old or self.young
-        self.young, self.old = {}, {w: c for w, c in self.young.items() if w in known and len(w) <= LONGEST_KEPT}
+        """Keep a fixed number of words between tasks: those that both generations know come first."""
+        short = {w: c for w, c in self.young.items() if len(w) <= LONGEST_KEPT}
+        known = {w: c for w, c in short.items() if w in self.old}
+        spare = max(WORDS_BETWEEN_TASKS - len(known), 0)
+        fresh = islice(((w, c) for w, c in short.items() if w not in known), spare)
+        self.young, self.old = {}, dict(islice(known.items(), WORDS_BETWEEN_TASKS)) | dict(fresh)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
