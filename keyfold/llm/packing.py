@@ -59,7 +59,7 @@ def pack_documents(
         tokenizer = encoder(tokenizer_file)
         for batch in by_bytes(batches, "text", 1 << 20):
             owner, start, length, total, ids = [], [], [], [], []
-            for row, coded in enumerate(tokenizer.encode([t or "" for t in batch.column(1).to_pylist()])):
+            for row, coded in enumerate(tokenizer.encode(batch.column(1))):
                 coded += end
                 n, at = len(coded) // 4, 0
                 for size in binary_parts(n, max_tokens):

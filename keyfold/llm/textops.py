@@ -106,22 +106,14 @@ class Words:
         return np.repeat(np.arange(len(self.at) - 1), np.diff(self.at))
 
 
-def words(column: pa.Array) -> Words:
-    """Words of every value of a string column."""
-    data, at = utf8(column)
-    if not len(data):
+def runs(data: np.ndarray, at: np.ndarray, inside: np.ndarray, first: np.ndarray) -> Words:
+    """Hashes of the runs of bytes that are ``inside`` and begin where ``first`` holds, with A-Z lower-cased."""
+    starts = np.flatnonzero(first)
+    if not len(starts):
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(at), np.int64))
-    inside = ~SPACE[data]
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    edges = at[(at > 0) & (at < len(data))]
-    first[edges] = inside[edges]
-    starts = np.flatnonzero(first)
     owner = np.cumsum(first[inside]) - 1
-    lengths = np.bincount(owner, minlength=len(starts)) if len(starts) else np.zeros(0, np.int64)
-    if not len(starts):
-        return Words(np.zeros(0, np.uint64), starts, lengths, np.zeros(len(at), np.int64))
+    lengths = np.bincount(owner, minlength=len(starts))
     packed = np.concatenate(([0], np.cumsum(lengths)[:-1]))
     place = np.arange(len(owner)) - packed[owner]
     codes = BYTE_CODES[LOWER[data[inside]]]
@@ -129,6 +121,22 @@ def words(column: pa.Array) -> Words:
     return Words(mix(np.add.reduceat(codes, packed)), starts, lengths, np.searchsorted(starts, at))
 
 
+def first_bytes(inside: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Where a run of ``inside`` begins; none crosses the start of a text."""
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    edges = at[(at > 0) & (at < len(inside))]
+    first[edges] = inside[edges]
+    return first
+
+
+def words(column: pa.Array) -> Words:
+    """Words of every value of a string column."""
+    data, at = utf8(column)
+    inside = ~SPACE[data]
+    return runs(data, at, inside, first_bytes(inside, at))
+
+
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first word of every run of ``size`` words inside one document."""
     n = len(found.hashes) - size + 1

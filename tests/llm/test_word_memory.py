@@ -2,6 +2,8 @@
 
 import os
 
+import pyarrow as pa
+
 from keyfold.llm.encoding import LONGEST_KEPT, WordEncoder
 
 
@@ -11,10 +13,10 @@ def test_forgetting_between_tasks_keeps_results():
     encoder = WordEncoder(path)
     expected = [b"".join(i.to_bytes(4, "little") for i in encoder.tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
     for _ in range(3):
-        assert encoder.encode(texts) == expected
+        assert encoder.encode(pa.array(texts)) == expected
         encoder.forget_rare()
         assert not encoder.young and all(len(w) <= LONGEST_KEPT for w in encoder.old)
-    encoder.encode(["the cat"])
+    encoder.encode(pa.array(["the cat"]))
     encoder.forget_rare()
     assert set(encoder.old) == {"the", "cat"}
-    assert encoder.encode(texts) == expected
+    assert encoder.encode(pa.array(texts)) == expected
