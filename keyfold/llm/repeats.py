@@ -142,7 +142,8 @@ def _first_names(rows: pa.RecordBatch, window: int, passage: int | None) -> tupl
         if size:
             block = kind(rows.column("text"), size)
             names += [block.names(block.sampled(), block.window - block.period + 1), block.whole()[1]]
-            block.forget()
+            if passage:
+                block.forget()
             blocks.append(block)
     return blocks, counted(np.concatenate(names))
 
