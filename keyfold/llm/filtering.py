@@ -18,5 +18,7 @@ def one_of_each(docs: DataFrame, repeated: DataFrame, id_column: str = "doc_id",
 
 
 def _matching(docs: DataFrame, ids: DataFrame, id_column: str, how: str) -> DataFrame:
+    # The ids grow with the corpus, so they are dealt like the documents and never sent to every task.
+    ids = ids.toDF("id").alias("ids").hint("shuffle_hash")
     # Such joins return the left side's columns only, so no name can clash.
-    return docs.alias("docs").join(ids.toDF("id").alias("ids"), F.col(f"docs.{id_column}") == F.col("ids.id"), how)
+    return docs.alias("docs").join(ids, F.col(f"docs.{id_column}") == F.col("ids.id"), how)
