@@ -9,6 +9,7 @@ Templates are short notices, full licence texts and the headers that licences gi
 
 from __future__ import annotations
 
+import string
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -20,22 +21,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.config import ship_package
-from keyfold.llm.textops import by_bytes, words
+from keyfold.llm.textops import Words, by_bytes, first_bytes, runs, utf8
 from keyfold.sources.feeds import table_path
 
 LEAST_COVERAGE = 0.8
 
+#: Templates of fewer words are notices: only their name and version tell them apart.
+NOTICE_WORDS = 20
+#: Words of notices that tell no licence from another.
+FILLER = {"released", "licensed", "under", "the", "license", "version"}
+#: How many times its template's length a notice may take.
+NOTICE_STRETCH = 1.25
+
 #: Short notices by licence.
 NOTICES = {
     "All-Rights-Reserved": "All rights reserved.",
+    "Apache-1.1": "Licensed under the Apache License, Version 1.1.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "BSD": "Released under the BSD License.",
+    "CC0-1.0": "Released under CC0 1.0.",
+    "ISC": "Released under the ISC License.",
     "MIT": "Released under the MIT License.",
+    "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0.",
+}
+NOTICES |= {
+    f"CC-{kind}-{version}": f"Licensed under CC {kind} {version}."
+    for kind in ("BY", "BY-NC", "BY-ND", "BY-SA", "BY-NC-ND", "BY-NC-SA")
+    for version in ("2.0", "3.0", "4.0")
+}
+NOTICES |= {
+    f"{short}-{version}": f"Licensed under the GNU {name} License, version {version.removesuffix('.0')}."
+    for short, name, versions in (
+        ("GPL", "General Public", ("2.0", "3.0")),
+        ("LGPL", "Lesser General Public", ("2.1", "3.0")),
+        ("AGPL", "Affero General Public", ("3.0",)),
+    )
+    for version in versions
 }
 
+_BYTES = np.arange(256)
+SOLID = (_BYTES >= 0x80) | np.isin(_BYTES, np.frombuffer((string.ascii_letters + string.digits).encode(), np.uint8))
+JOINTS = np.isin(_BYTES, [ord("."), ord("-")])
+
+
+def bare_words(column: pa.Array) -> Words:
+    """Runs of letters and digits, with the full stops and hyphens inside them, as in "2.0" and "by-sa"."""
+    data, at = utf8(column)
+    inside = SOLID[data]
+    joint = np.zeros(len(data), bool)
+    joint[1:-1] = JOINTS[data[1:-1]] & inside[:-2] & inside[2:]
+    edges = np.concatenate((at, at - 1))
+    joint[edges[(edges >= 0) & (edges < len(data))]] = False
+    inside |= joint
+    return runs(data, at, inside, first_bytes(inside, at))
+
 
 def known_templates() -> list[tuple[str, str]]:
     """Licences with their short notices, full texts and file headers."""
@@ -96,8 +135,11 @@ def possible_starts(text: np.ndarray, template: np.ndarray, need: int) -> np.nda
     return hits[held[hits] >= need]
 
 
-def passages(text: np.ndarray, template: np.ndarray, need: int) -> Iterator[tuple[int, int, int]]:
-    """Passages that cover ``need`` of the template's words: how many they cover, their first word and their end."""
+def passages(text: np.ndarray, template: np.ndarray, need: int, telling: set[int]) -> Iterator[tuple[int, int, int]]:
+    """Passages that cover ``need`` of the template's words: how many they cover, their first word and their end.
+
+    In a notice, the words at the places ``telling`` must be among them and not be scattered.
+    """
     wanted, end = template.tolist(), 0
     for at in possible_starts(text, template, need).tolist():
         if at < end:
@@ -110,6 +152,8 @@ def passages(text: np.ndarray, template: np.ndarray, need: int) -> Iterator[tupl
             if len(again) < len(pairs):
                 break
             at, pairs = at + pairs[0][0], again
+        if telling and not (telling <= {j for _, j in pairs} and pairs[-1][0] < NOTICE_STRETCH * len(wanted)):
+            continue
         end = at + pairs[-1][0] + 1
         yield len(pairs), at + pairs[0][0], end
 
@@ -134,19 +178,22 @@ def notices(
 
     A notice covers ``least`` of its template's words or more, in order, within twice the template's length.  Of
     notices that overlap the one with the most covered words counts, so a template inside another is not reported twice.
+    A template of fewer than ``NOTICE_WORDS`` words counts only where the licence's name and version stand too.
     Null and empty texts hold none; repeated rows are reported each.
     """
     ship_package(docs.sparkSession)
     names, texts = zip(*(templates.items() if templates else known_templates()))
-    known = words(pa.array(texts, pa.string()))
+    known = bare_words(pa.array(texts, pa.string()))
     wanted = [known.hashes[a:b] for a, b in zip(known.at[:-1], known.at[1:])]
     vocabulary = np.unique(known.hashes)
+    filler = bare_words(pa.array(sorted(FILLER))).hashes
+    telling = [set(np.flatnonzero(~np.isin(t, filler)).tolist()) if len(t) < NOTICE_WORDS else set() for t in wanted]
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times = [np.bincount(np.searchsorted(vocabulary, t), minlength=len(vocabulary)) for t in wanted]
         for batch in by_bytes(batches, "text"):
-            found, spans = words(batch.column(1)), {}
+            found, spans = bare_words(batch.column(1)), {}
             place = np.minimum(np.searchsorted(vocabulary, found.hashes), len(vocabulary) - 1)
             hits = np.flatnonzero(vocabulary[place] == found.hashes)
             keys, counts = np.unique(found.documents()[hits] * len(vocabulary) + place[hits], return_counts=True)
@@ -161,7 +208,7 @@ def notices(
                     # Only between notices that cover more words than this template has: they would win anyway.
                     better = sorted(s[2:4] for s in apart([s for s in own if -s[0] > len(template)]))
                     for a, b in zip([0, *[end for _, end in better]], [*[first for first, _ in better], len(text)]):
-                        for n, first, end in passages(text[a:b], template, need) if b - a >= need else ():
+                        for n, first, end in passages(text[a:b], template, need, telling[k]) if b - a >= need else ():
                             own.append((-n, -n / len(template), a + first, a + end, k))
             top = {}
             for row, own in sorted(spans.items()):
