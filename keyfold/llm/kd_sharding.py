@@ -117,13 +117,10 @@ def with_slots(rows: DataFrame) -> DataFrame:
     rows = persisted(rows, "shard-rows")
     buckets = max(LEAST_SLOT_BUCKETS, -(-rows.count() // SLOT_BUCKET_ROWS))
     rows = rows.withColumn("bucket", F.pmod("spread", F.lit(buckets)).cast("int"))
-    counts = rows.groupBy("shard", "bucket").count().collect()
-    first, taken = [], {}
-    for r in sorted(counts):
-        first.append((r.shard, r.bucket, taken.get(r.shard, 0)))
-        taken[r.shard] = taken.get(r.shard, 0) + r["count"]
-    # One row per bucket: at most shards * buckets.
-    firsts = F.broadcast(rows.sparkSession.createDataFrame(first, "shard int, bucket int, first long"))
+    counts = rows.groupBy("shard", "bucket").count()
+    # A shard's earlier buckets, one row each.
+    before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = counts.select("shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
     order = Window.partitionBy("shard", "bucket").orderBy("spread", "doc_id")
     numbered = rows.withColumn("place", F.row_number().over(order)).join(firsts, ["shard", "bucket"])
     return numbered.withColumn("slot", F.col("first") + F.col("place") - 1)
