@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.config import ship_package
-from keyfold.llm.exchange import Keys, aligned, corpus_totals, counted, ranges_for, text_blocks, unpacked
+from keyfold.llm.exchange import Keys, aligned, among, corpus_totals, counted, ranges_for, text_blocks, unpacked
 from keyfold.llm.factorization import remainder
 from keyfold.llm.storage import persisted
 from keyfold.llm.textops import BYTE_CODES, LOWER, Words, mix, powers, utf8, words
 from keyfold.sources.feeds import table_path
 
-LONGEST_PIECE = 12
+TAIL = 12  # few pieces are longer: they are looked for only where their last bytes stand
 ENDING = 0.3  # chance that a word ends after a piece, before it is learned
 PASSES = 3
 VOCABULARY_SHARE = 0.01  # what the vocabulary's own scores keep of the learned weights
@@ -58,11 +58,13 @@ class Pieces:
                 continue
             text = model.id_to_piece(i).strip("▁").encode()
             text = bytes(LOWER[np.frombuffer(text, np.uint8)])
-            if 0 < len(text) <= LONGEST_PIECE:
+            if text:
                 weight[text] = weight.get(text, 0) + 1 / (10 + max(-model.get_score(i), 0) % 1e9)
         single = BYTE_SHARE * sum(weight.values()) / 256
         for b in range(256):
             weight[bytes([b])] = weight.get(bytes([b]), 0) + single
+        self.longest = max(map(len, weight))
+        self.tails = np.unique(np.array([self.name(t[-TAIL:]) for t in weight if len(t) > TAIL], np.uint64))
         keys = np.array([self.name(t) for t in weight], np.uint64)
         order = np.argsort(keys)
         self.keys = keys[order]
@@ -91,10 +93,16 @@ class Pieces:
 
     def ending_at(self, data: np.ndarray, starts: np.ndarray, end: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Pieces that end ``end`` bytes into the words: their size, the words and the pieces' numbers."""
-        partial = np.zeros(len(starts), np.uint64)
-        for size in range(1, min(end, LONGEST_PIECE) + 1):
-            partial = partial * powers(2)[1] + BYTE_CODES[LOWER[data[starts + end - size]]]
-            yield size, *self.find(mix(partial.copy()))
+        partial, rows = np.zeros(len(starts), np.uint64), np.arange(len(starts))
+        for size in range(1, min(end, self.longest) + 1):
+            if size == TAIL + 1:
+                rows = rows[among(mix(partial.copy()), self.tails)]
+                partial = partial[rows]
+            if not len(rows):
+                return
+            partial = partial * powers(2)[1] + BYTE_CODES[LOWER[data[starts[rows] + end - size]]]
+            at, piece = self.find(mix(partial.copy()))
+            yield size, rows[at], piece
 
     def marginal(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Natural log of each word's probability, summed over all segmentations."""
@@ -102,7 +110,7 @@ class Pieces:
         order = np.argsort(-lengths, kind="stable")
         for rows in np.array_split(order, max(1, len(order) // 20_000)):
             longest = int(lengths[rows[0]]) if len(rows) else 0
-            # Only the last LONGEST_PIECE sums are needed at any byte.
+            # Only as many sums as the longest piece has bytes are needed at any byte.
             forward = [np.zeros(len(rows))]
             for end in range(1, longest + 1):
                 live = int(np.searchsorted(-lengths[rows], -end, "right"))
@@ -111,7 +119,7 @@ class Pieces:
                     total[at] = np.logaddexp(total[at], self.logs[piece] + forward[-size][at])
                 done = rows[:live][lengths[rows[:live]] == end]
                 out[done] = total[:live][lengths[rows[:live]] == end]
-                forward = [*forward[-LONGEST_PIECE + 1 :], total]
+                forward = [*forward[-self.longest + 1 :], total]
         return out + self.ending
 
     def expected(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ def segmentations(word: bytes):
 
 def test_marginal_and_expected_counts_match_all_segmentations():
     pieces = Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    found = [b"there", b"a", "ção".encode(), b"thethe"]
+    found = [b"there", b"a", "ção".encode(), b"thethe", b"international"]
     data = np.frombuffer(b"".join(found), np.uint8)
     size = np.array([len(w) for w in found])
     number = {int(k): i for i, k in enumerate(pieces.keys)}
