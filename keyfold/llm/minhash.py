@@ -2,7 +2,9 @@
 
 All coordinates of a signature come from two permutations of 32-bit numbers: the first
 shuffles the shingles once, the second is shifted by one more step for every
-coordinate.  Texts that share a band fall into a common candidate cluster.  Inside a
+coordinate.  Texts that share a band fall into a common candidate cluster.  Texts with common
+boilerplate can chain unlike ones into a large cluster, so the texts of a large one are tied anew, and
+only where they share a band and nearly as many coordinates as linked texts do.  Inside a
 cluster the full shingle sets are compared exactly, in blocks of bounded size, and
 only links that connect something new are kept, so a group of thousands of near copies
 gives thousands of rows and not millions of pairs.
@@ -11,7 +13,8 @@ gives thousands of rows and not millions of pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,7 @@ from keyfold.sources.feeds import table_path
 BAND_ROWS = 7
 MISSED = 1e-5
 BLOCK_TEXTS = 64
+BLOCK_SIGNATURES = 1024
 MARKS = 1 << 20
 SHIFT = np.uint32(0x9E3779B1)
 
@@ -90,6 +94,12 @@ def bands_needed(threshold: float) -> int:
     return math.ceil(math.log(MISSED) / math.log(1 - threshold**BAND_ROWS))
 
 
+def least_agreement(threshold: float, coordinates: int) -> int:
+    """So many equal coordinates that a pair at the threshold has fewer with a chance of about ``MISSED``."""
+    spread = math.sqrt(threshold * (1 - threshold) * coordinates)
+    return math.floor(threshold * coordinates + NormalDist().inv_cdf(MISSED) * spread)
+
+
 def band_keys(signature: np.ndarray) -> np.ndarray:
     """One key for each band of each signature."""
     bands = signature.reshape(len(signature), signature.shape[1] // BAND_ROWS, BAND_ROWS).astype(np.uint64)
@@ -132,6 +142,20 @@ def linked_sets(sets: list[np.ndarray], share: tuple[int, int]) -> np.ndarray:
     return root
 
 
+def linked_signatures(signatures: np.ndarray, least: int) -> np.ndarray:
+    """For each signature the index of the first one it is connected to, by pairs with ``least`` equal coordinates."""
+    root, left = np.arange(len(signatures)), np.arange(len(signatures))
+    while len(left):
+        first, left = left[0], left[1:]
+        reached = [first]
+        while reached and len(left):
+            alike = np.count_nonzero(signatures[left] == signatures[reached.pop()], axis=1) >= least
+            root[left[alike]] = first
+            reached.extend(left[alike])
+            left = left[~alike]
+    return root
+
+
 def near_duplicates(
     docs: DataFrame,
     words_per_shingle: int = 5,
@@ -157,22 +181,28 @@ def near_duplicates(
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", 1 << 20):
             hashes, at = shingle_sets(batch.column(1), words_per_shingle)
-            keys = band_keys(signatures(hashes, at, bands * BAND_ROWS))
+            signature = signatures(hashes, at, bands * BAND_ROWS)
+            keys = band_keys(signature)
             ends = np.concatenate(([0], np.cumsum(np.where(np.diff(at) > 0, bands, 0))))
             keys = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel()))
+            # A byte of each coordinate is enough to compare whole signatures.
+            short = [(ends * BAND_ROWS).astype(np.int32), signature.astype(np.uint8, order="C")]
+            short = pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, *map(pa.py_buffer, short)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(at)), pa.array(digests(hashes, at)), keys],
-                ["doc_id", "n_shingles", "text_set", "bands"],
+                [batch.column(0), pa.array(np.diff(at)), pa.array(digests(hashes, at)), keys, short],
+                ["doc_id", "n_shingles", "text_set", "bands", "signature"],
             )
 
     signed = persisted(
-        rows.mapInArrow(sign, f"doc_id {kind}, n_shingles long, text_set long, bands array<long>"), "signatures"
+        rows.mapInArrow(sign, f"doc_id {kind}, n_shingles long, text_set long, bands array<long>, signature binary"),
+        "signatures",
     )
     full = signed.where("n_shingles > 0")
     # One document stands for all with the same set.
     chosen = full.groupBy("text_set").agg(F.min("doc_id").alias("doc_id"))
     kept_bands = full.join(chosen, ["text_set", "doc_id"]).select("text_set", F.explode("bands").alias("band"))
     candidates = star_components(linked_through(kept_bands, "text_set", "band"))
+    candidates = parted_clusters(candidates, full, least_agreement(share[0] / share[1], bands * BAND_ROWS))
     clusters = persisted(candidates.join(chosen, F.col("node") == F.col("text_set")).select("doc_id", "text_set", "component"), "clusters")
     links = exact_links(rows, clusters, words_per_shingle, share)
     joined = star_components(links)
@@ -187,6 +217,31 @@ def near_duplicates(
     return out.unionByName(alone)
 
 
+def parted_clusters(clusters: DataFrame, signed: DataFrame, least: int) -> DataFrame:
+    """``node`` and ``component`` again, with clusters of over ``BLOCK_TEXTS`` texts parted.
+
+    Their texts stay together only over pairs that share a band and ``least`` coordinates.
+    """
+    large = F.count("*") > BLOCK_TEXTS
+    sizes = persisted(clusters.groupBy("component").agg(large.alias("large")), "cluster-sizes")
+    if not sizes.where("large").head(1):
+        return clusters
+    nodes = clusters.join(sizes, "component")
+    wide = nodes.where("large").select(F.col("node").alias("text_set"))
+    rows = signed.join(wide, "text_set", "left_semi").groupBy("text_set").agg(
+        F.first("bands").alias("bands"), F.first("signature").alias("signature")
+    )
+    rows = persisted(rows, "large-clusters").select("text_set", "signature", F.explode("bands").alias("band"))
+    shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    blocks = shared.select("band", F.ceil(F.col("n") / BLOCK_SIGNATURES).cast("int").alias("blocks"))
+    members = rows.join(blocks, "band").select(F.col("band").alias("component"), "blocks", "text_set", F.col("signature").alias("body"))
+
+    def alike(signatures: list[bytes]) -> np.ndarray:
+        return linked_signatures(np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1), least)
+
+    return nodes.where("not large").select("node", "component").unionByName(star_components(block_links(members, alike)))
+
+
 def exact_links(rows: DataFrame, clusters: DataFrame, size: int, share: tuple[int, int]) -> DataFrame:
     """Pairs of ``text_set`` values that hold each cluster's linked texts together.
 
@@ -207,21 +262,30 @@ def exact_links(rows: DataFrame, clusters: DataFrame, size: int, share: tuple[in
             same = np.flatnonzero(digests(hashes, at) == batch.column(1).to_numpy())
             found = pa.array([hashes[at[i] : at[i + 1]].tobytes() for i in same], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [found, *[batch.column(k).take(pa.array(same)) for k in (1, 2, 3)]], ["shingles", "text_set", "component", "blocks"]
+                [found, *[batch.column(k).take(pa.array(same)) for k in (1, 2, 3)]], ["body", "text_set", "component", "blocks"]
             )
 
-    full = texts.mapInArrow(sets, "shingles binary, text_set long, component long, blocks int")
+    full = texts.mapInArrow(sets, "body binary, text_set long, component long, blocks int")
+    return block_links(full, lambda held: linked_sets([np.frombuffer(s, np.uint64) for s in held], share))
+
+
+def block_links(members: DataFrame, linked: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+    """Pairs of ``text_set`` values that hold the linked members of each ``component`` together.
+
+    A component is dealt into its number of ``blocks``, and ``linked`` gets the ``body`` values of one pair of
+    blocks at a time.  It returns for each the index of the first one it is connected to.
+    """
     own = F.pmod(F.xxhash64("text_set"), F.col("blocks")).cast("int")
-    full = full.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    full = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pair = F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))
-    dealt = full.select(pair.alias("pair"), "text_set", "shingles").repartition("pair").sortWithinPartitions("pair", "text_set")
+    dealt = full.select(pair.alias("pair"), "text_set", "body").repartition("pair").sortWithinPartitions("pair", "text_set")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, held = None, {}
 
         def found() -> pa.RecordBatch:
             ids = np.array(list(held), np.int64)
-            first = linked_sets([np.frombuffer(s, np.uint64) for s in held.values()], share)
+            first = linked(list(held.values()))
             tied = np.flatnonzero(first != np.arange(len(ids)))
             return pa.RecordBatch.from_arrays([pa.array(ids[tied]), pa.array(ids[first[tied]])], ["left", "right"])
 
