@@ -200,9 +200,10 @@ def near_duplicates(
     full = signed.where("n_shingles > 0")
     # One document stands for all with the same set.
     chosen = full.groupBy("text_set").agg(F.min("doc_id").alias("doc_id"))
-    kept_bands = full.join(chosen, ["text_set", "doc_id"]).select("text_set", F.explode("bands").alias("band"))
+    standing = full.join(chosen, ["text_set", "doc_id"])
+    kept_bands = standing.select("text_set", F.explode("bands").alias("band"))
     candidates = star_components(linked_through(kept_bands, "text_set", "band"))
-    candidates = parted_clusters(candidates, full, least_agreement(share[0] / share[1], bands * BAND_ROWS))
+    candidates = parted_clusters(candidates, standing, least_agreement(share[0] / share[1], bands * BAND_ROWS))
     clusters = persisted(candidates.join(chosen, F.col("node") == F.col("text_set")).select("doc_id", "text_set", "component"), "clusters")
     links = exact_links(rows, clusters, words_per_shingle, share)
     joined = star_components(links)
@@ -217,10 +218,11 @@ def near_duplicates(
     return out.unionByName(alone)
 
 
-def parted_clusters(clusters: DataFrame, signed: DataFrame, least: int) -> DataFrame:
+def parted_clusters(clusters: DataFrame, standing: DataFrame, least: int) -> DataFrame:
     """``node`` and ``component`` again, with clusters of over ``BLOCK_TEXTS`` texts parted.
 
-    Their texts stay together only over pairs that share a band and ``least`` coordinates.
+    Their texts stay together only over pairs that share a band and ``least`` coordinates.  ``standing`` has
+    one document for each set, so that a text with many copies is no hot key.
     """
     large = F.count("*") > BLOCK_TEXTS
     sizes = persisted(clusters.groupBy("component").agg(large.alias("large")), "cluster-sizes")
@@ -228,9 +230,7 @@ def parted_clusters(clusters: DataFrame, signed: DataFrame, least: int) -> DataF
         return clusters
     nodes = clusters.join(sizes, "component")
     wide = nodes.where("large").select(F.col("node").alias("text_set"))
-    rows = signed.join(wide, "text_set", "left_semi").groupBy("text_set").agg(
-        F.first("bands").alias("bands"), F.first("signature").alias("signature")
-    )
+    rows = standing.join(wide, "text_set", "left_semi").select("text_set", "signature", "bands")
     rows = persisted(rows, "large-clusters").select("text_set", "signature", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     blocks = shared.select("band", F.ceil(F.col("n") / BLOCK_SIGNATURES).cast("int").alias("blocks"))
