@@ -15,6 +15,18 @@ from keyfold.plans.wire import decode
 from keyfold.schema import CHANGELOG_COLUMNS, STATE_FIELDS
 
 ACTIONS = ("insert", "delete", "replace")
+# Groups of entity ids by hash; those with a late update go to every task.
+ID_GROUPS = 1 << 22
+
+
+def _of_entities(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """Rows of the entities in ``touched``, with its columns.
+
+    Most others are dropped by the hash of their id before anything is shuffled.
+    """
+    group = F.pmod(F.xxhash64("data_id"), F.lit(ID_GROUPS))
+    groups = F.broadcast(touched.select(group.alias("_group")).distinct())
+    return rows.join(groups, group == F.col("_group"), "left_semi").join(touched, "data_id")
 
 
 def changelog_corrections(published: DataFrame, valid: DataFrame, late: DataFrame, policy: str = "strict") -> DataFrame:
@@ -24,8 +36,8 @@ def changelog_corrections(published: DataFrame, valid: DataFrame, late: DataFram
     these only rows from the first late ``seq`` on are compared: earlier ones can't have changed.
     """
     touched = late.where("data_id IS NOT NULL").groupBy("data_id").agg(F.min("seq").alias("_from"))
-    right = fold(valid.join(touched, "data_id")).where(POLICIES[policy]() & (F.col("seq") >= F.col("_from")))
-    given = published.join(touched, "data_id").where("seq >= _from")
+    right = fold(_of_entities(valid, touched)).where(POLICIES[policy]() & (F.col("seq") >= F.col("_from")))
+    given = _of_entities(published, touched).where("seq >= _from")
     sides = [df.select("data_id", "seq", F.struct(*CHANGELOG_COLUMNS).alias(n)) for df, n in ((right, "right"), (given, "given"))]
     both = sides[0].join(sides[1], ["data_id", "seq"], "full")
     differs = reduce(or_, [F.col(f"right.{f}") != F.col(f"given.{f}") for f in STATE_FIELDS])

@@ -27,6 +27,13 @@ def test_corrections_after_random_late_updates(spark):
     assert spark_rows(repairs.corrected(published, fixes).select(*right.columns)) == spark_rows(right)
 
 
+def test_corrections_leave_other_entities_out_before_the_shuffle(spark):
+    valid = load_valid(spark, data_dir("odd"))
+    late = valid.where("seq % 50 = 0")
+    plan = physical(repairs.changelog_corrections(reconcile(valid), valid, late))
+    assert plan.count("LeftSemi, BuildRight") >= 2
+
+
 @pytest.mark.parametrize("hot_rows", [None, "300"])
 def test_bucketed_updates_fold_without_a_shuffle(spark, hot_rows):
     if hot_rows:
