@@ -189,22 +189,16 @@ def ordered_scan(
     w = Window.partitionBy(*plan.partition_cols).orderBy(*plan.order)
     w_before = w.rowsBetween(Window.unboundedPreceding, -1)
     w_upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # "First after" is "last before" in reverse order: a growing frame, linear in
-    # the group size (a frame ending at UNBOUNDED FOLLOWING is recomputed per row).
-    w_after = (
-        Window.partitionBy(*plan.partition_cols)
-        .orderBy(*[F.col(c).desc() for c in plan.order])
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
 
     cols = [F.col(c) for c in df.columns]
     cols += [F.last(e, ignorenulls=True).over(w_before).alias(n) for n, e in last_before.items()]
     cols += [F.last(e, ignorenulls=True).over(w_upto).alias(n) for n, e in last_upto.items()]
     cols += [F.max(e).over(w_before).alias(n) for n, e in max_before.items()]
     cols += [fn(w).alias(n) for n, fn in local.items()]
-    out = df.select(*cols)
-    if next_after:
-        out = out.select("*", *[F.last(e, ignorenulls=True).over(w_after).alias(n) for n, e in next_after.items()])
+    # Linear in the group size and in the same order, so rows are sorted once (a frame
+    # ending at UNBOUNDED FOLLOWING is recomputed per row).
+    cols += [F.expr(f"lead(`_next_{n}`) ignore nulls").over(w).alias(n) for n in next_after]
+    out = df.select("*", *[e.alias(f"_next_{n}") for n, e in next_after.items()]).select(*cols)
     if not plan.chunked:
         return out
 

@@ -46,3 +46,8 @@ def test_no_frame_ends_at_unbounded_following(spark):
     for job in (changelog.held_updates, history.state_history_scd2, prior.resume_from_prior_state):
         plan = physical(job(spark, data_dir("sf0.01"))).lower()
         assert "unboundedfollowing" not in plan, job.__name__
+
+
+def test_history_sorts_once(spark):
+    plan = physical(history.state_history_scd2(spark, data_dir("sf0.01")))
+    assert sum("- Sort [" in line or " Sort [" in line for line in plan.splitlines()) == 1
