@@ -33,11 +33,11 @@ from pyspark.sql import functions as F
 
 # Rows one key may bring to one window task before it is cut into chunks; the
 # session setting HOT_KEY_ROWS_CONF overrides it.
-DEFAULT_HOT_KEY_ROWS = 4_000_000
+DEFAULT_HOT_KEY_ROWS = 250_000
 HOT_KEY_ROWS_CONF = "keyfold.scan.hotKeyRows"
 
 # Expected sampled rows of a key at the threshold when looking for hot keys.
-SAMPLED_ROWS_AT_THRESHOLD = 20_000
+SAMPLED_ROWS_AT_THRESHOLD = 2_000
 
 # Largest per-chunk summary (rows) that is broadcast to the scan; above it the
 # summary is joined with a shuffle.

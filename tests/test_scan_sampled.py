@@ -30,3 +30,10 @@ def test_sampled_detection_and_chunked_scan_equal_plain_window(spark):
 def test_no_hot_keys_means_no_chunks(spark):
     df = spark.range(50_000).select(F.col("id").alias("seq"), (F.col("id") % 100).cast("string").alias("k"))
     assert not plan_scan(df, "k", "seq", hot_key_rows=30_000).chunked
+
+
+def test_default_chunks_keep_one_group_small(spark):
+    df = spark.range(1_200_000).select(F.col("id").alias("seq"), F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("k"))
+    plan = plan_scan(df, "k", "seq")
+    assert plan.hot_keys == ("hot",)
+    assert with_chunks(df, plan).groupBy("k", CHUNK).count().agg(F.max("count")).first()[0] < 400_000
