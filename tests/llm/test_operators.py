@@ -132,3 +132,9 @@ def test_likelihood_counts(docs, spark):
 def test_quality_keeps_trusted_text(docs):
     found = {r.doc_id: r.kept for r in quality(docs, docs.where("doc_id < 3")).collect()}
     assert found[1] and found[3] and not found[4] and not found[5]
+
+
+def test_every_trusted_document_sets_the_limits(spark):
+    # Made up: each document has a language of its own, which gets limits only if the document counts.
+    docs = spark.range(200_500).selectExpr("id AS doc_id", "'some text' AS text", "cast(id AS string) AS lang")
+    assert quality(docs, docs).where("low IS NULL").isEmpty()
