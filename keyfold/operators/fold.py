@@ -51,7 +51,7 @@ def fold(
 
 
 def fold_planned(
-    valid: DataFrame, hot_key_rows: int | None = None, order: tuple[str, ...] = (ORDER,)
+    valid: DataFrame, hot_key_rows: int | None = None, order: tuple[str, ...] = (ORDER,), plan: ScanPlan | None = None
 ) -> tuple[DataFrame, ScanPlan]:
     """``fold`` that keeps the chunk column and returns its scan plan, so that a
     further ordered scan over the result reuses the same partitioning and order
@@ -59,10 +59,12 @@ def fold_planned(
 
     ``order`` is the apply order (default: seq); rows equal in all order
     columns are copies of one update.  ``prev_seq`` and ``prev_main_seq`` refer
-    to the first order column.
+    to the first order column.  With ``plan``, ``valid`` has the chunk column of that plan already.
     """
-    plan = plan_scan(valid, KEY, order, hot_key_rows)
-    df = with_chunks(valid, plan)
+    df = valid
+    if plan is None:
+        plan = plan_scan(valid, KEY, order, hot_key_rows)
+        df = with_chunks(valid, plan)
     first = order[0]
     before = {f"_b_{f}": F.col(f) for f in STATE_FIELDS}
     before["prev_seq"] = F.col(first)

@@ -38,21 +38,29 @@ def entity_fold(
 
     def apply(ready: DataFrame, stored: DataFrame | None, late: bool) -> DataFrame:
         seq = F.col("seq") if "seq" in ready.columns else F.lit(None).cast("long")
-        rows = ready
+        plan = plan_scan(ready, "data_id", order)
+        rows = with_chunks(ready, plan)
+        columns = rows.columns
         if stored is not None and (late or resumed):
-            rows = rows.join(stored.select("data_id", "skip_to", *NEWEST.values()), "data_id", "left")
+            known = stored.select("data_id", "skip_to", *NEWEST.values())
+            if plan.chunked:
+                # Every chunk of a hot entity gets the record, so no task has to take all its updates.
+                hot, every = F.col("data_id").isin(list(plan.hot_keys)), F.sequence(F.lit(1), F.lit(plan.chunks + 1))
+                known = known.withColumn(CHUNK, F.explode(F.when(hot, every).otherwise(F.array(F.lit(0)))))
+            # Hashing the records, one per entity, spares sorting the updates for the join.
+            rows = rows.join(known.hint("shuffle_hash"), plan.partition_cols, "left")
             rows = rows.where(F.col("skip_to").isNull() | (seq > F.col("skip_to")))
             newest = F.coalesce(*[F.when(F.col("feed") == f, F.col(c)) for f, c in NEWEST.items()])
             overtaken = F.col(LATE) & F.coalesce(seq < newest, F.lit(False))
             rows = rows.withColumns({f: F.when(~overtaken, F.col(f)) for f in STATE_FIELDS})
         own = {"has_main": F.col("feed") == MAIN, "last_seq": seq, "skip_to": F.lit(None).cast("long")}
         own |= {c: F.when(F.col("feed") == f, seq) for f, c in NEWEST.items()}
-        rows = rows.select(*ready.columns, *[c.alias(n) for n, c in own.items()])
+        rows = rows.select(*columns, *[c.alias(n) for n, c in own.items()])
         if stored is not None:
             place = F.expr(FIRST[rows.schema[order[0]].dataType.simpleString()])
             first = stored.withColumns({"feed": F.lit(STORED), order[0]: place})
-            rows = rows.unionByName(first, allowMissingColumns=True)
-        folded, _ = fold_planned(rows, order=order)
+            rows = rows.unionByName(with_chunks(first, plan), allowMissingColumns=True)
+        folded, _ = fold_planned(rows, order=order, plan=plan)
         return folded.drop(CHUNK).withColumn("is_new", F.col("prev_seq").isNull())
 
     def records(rows: DataFrame) -> DataFrame:

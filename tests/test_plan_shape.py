@@ -1,7 +1,13 @@
 """Physical plan checks: the batch jobs keep one exchange and stay on the JVM."""
 
+from pyspark.sql import functions as F
+
 from keyfold.operators.scan import HOT_KEY_ROWS_CONF
 from keyfold.plans import changelog, history, state
+from keyfold.plans.inputs import load_valid
+from keyfold.sources.feeds import read_prior_state
+from keyfold.streaming.entities import entity_fold, saved_records
+from keyfold.streaming.steps import LATE
 from tests.conftest import data_dir
 
 
@@ -51,3 +57,14 @@ def test_no_frame_ends_at_unbounded_following(spark):
 def test_history_sorts_once(spark):
     plan = physical(history.state_history_scd2(spark, data_dir("sf0.01")))
     assert sum("- Sort [" in line or " Sort [" in line for line in plan.splitlines()) == 1
+
+
+def test_resumed_stream_looks_records_up_by_chunk(spark):
+    updates = load_valid(spark, data_dir("odd")).withColumn(LATE, F.lit(False))
+    stored = saved_records(read_prior_state(spark, data_dir("odd")))
+    spark.conf.set(HOT_KEY_ROWS_CONF, "40")
+    try:
+        plan = physical(entity_fold(lambda rows, number, earlier: rows, resumed=True).apply(updates, stored, False))
+    finally:
+        spark.conf.unset(HOT_KEY_ROWS_CONF)
+    assert any("ShuffledHashJoin" in line and line.count("_chunk") == 2 for line in plan.splitlines())
